@@ -8,6 +8,8 @@ The folder holds ``shop_orders``, ``shop_customers``, ``order_lines``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpulse.plans import categories as cat
@@ -15,9 +17,12 @@ from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
 from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
+from parcelpulse.plans import reports
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
-from parcelpulse.sources.tables import ShopTables
+from parcelpulse.session import fresh_subdir, shared_dir
+from parcelpulse.sources.tables import CUSTOMERS, LINES, ORDERS, REVIEWS, ShopTables, table_path
+from parcelpulse.streaming import jobs as sjobs
 
 
 def _t(spark: SparkSession, data_dir: str) -> ShopTables:
@@ -256,3 +261,70 @@ def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return cat.approx_category_distinct_orders(t.lines, t.products, t.categories)
+
+
+# Reports --------------------------------------------------------------------
+
+def _report_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable output folder per (job, input folder), so a rerun replaces the same outputs."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/parcelpulse-reports/{job}-{key}"
+
+
+def delivery_satisfaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delivery_satisfaction_report(
+        spark, data_dir, _report_dir(spark, "delivery_satisfaction", data_dir))
+
+
+def repeat_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_purchase_report(spark, data_dir, _report_dir(spark, "repeat_purchase", data_dir))
+
+
+def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention_report(spark, data_dir, _report_dir(spark, "cohort_retention", data_dir))
+
+
+def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_report(spark, data_dir, _report_dir(spark, "category", data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.data_quality_report(spark, data_dir, _report_dir(spark, "data_quality", data_dir))
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_refresh(spark, data_dir, _report_dir(spark, "refresh", data_dir))
+
+
+# Streams --------------------------------------------------------------------
+# Each call starts a new stream with its own checkpoint folder and reads the
+# exports as they are; the stream functions themselves resume from any
+# checkpoint folder they are given.
+
+def streaming_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sjobs.streaming_late_share(
+        spark, table_path(data_dir, ORDERS), fresh_subdir(spark, "stream-late-share"))
+
+
+def streaming_daily_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sjobs.streaming_daily_delivery_counts(
+        spark, table_path(data_dir, ORDERS), fresh_subdir(spark, "stream-daily-counts"))
+
+
+def streaming_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return sjobs.streaming_category_revenue(
+        spark, table_path(data_dir, LINES), t.products, t.categories,
+        fresh_subdir(spark, "stream-category-revenue"))
+
+
+def streaming_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sjobs.streaming_review_stats(
+        spark, table_path(data_dir, ORDERS), table_path(data_dir, REVIEWS),
+        fresh_subdir(spark, "stream-review-stats"))
+
+
+def streaming_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sjobs.streaming_cohort_revenue(
+        spark, table_path(data_dir, ORDERS), table_path(data_dir, CUSTOMERS),
+        table_path(data_dir, LINES), fresh_subdir(spark, "stream-cohort-revenue"))

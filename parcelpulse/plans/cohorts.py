@@ -28,10 +28,15 @@ def order_revenue(lines: DataFrame) -> DataFrame:
         .alias("order_revenue"))
 
 
-def orders_with_revenue(clean: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Clean delivered orders with person, revenue (NULL without lines) and purchase month."""
+def orders_with_revenue(clean: DataFrame, customers: DataFrame, lines: DataFrame | None = None,
+                        revenue: DataFrame | None = None) -> DataFrame:
+    """Clean delivered orders with person, revenue (NULL without lines) and purchase month.
+
+    Pass either the order lines or an already summed (order_id, order_revenue) table.
+    """
+    per_order = revenue if revenue is not None else order_revenue(lines)
     return (attach_person(clean, customers)
-            .join(order_revenue(lines), "order_id", "left")
+            .join(per_order.select("order_id", "order_revenue"), "order_id", "left")
             .withColumn("order_month", month_start(PURCHASED_AT)))
 
 
@@ -56,14 +61,13 @@ def order_cohorts(clean: DataFrame, customers: DataFrame, lines: DataFrame) -> D
         months_between_calendar("order_month", "cohort_month").alias("months_since_cohort"))
 
 
-def cohort_revenue(clean: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Revenue per (cohort month, month offset) cell that has orders.
+def cohort_cells(orders: DataFrame) -> DataFrame:
+    """Revenue per (cohort month, month offset) from orders with person, month and revenue.
 
     Orders are first summed per (person, order month), which bounds every
     person to a few dozen rows; the cohort is then a window over those rows,
     so no join back to the order level is needed.
     """
-    orders = orders_with_revenue(clean, customers, lines)
     person_months = orders.groupBy(PERSON, "order_month").agg(
         F.sum("order_revenue").alias("revenue"))
     per_person = Window.partitionBy(PERSON)
@@ -75,6 +79,11 @@ def cohort_revenue(clean: DataFrame, customers: DataFrame, lines: DataFrame) ->
         F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("revenue"))
 
 
+def cohort_revenue(clean: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue per (cohort month, month offset) cell that has clean delivered orders."""
+    return cohort_cells(orders_with_revenue(clean, customers, lines))
+
+
 def cohort_revenue_retention(cells: DataFrame) -> DataFrame:
     """Each cell's revenue over its cohort's month-0 revenue (NULL when that is missing or 0)."""
     per_cohort = Window.partitionBy("cohort_month")

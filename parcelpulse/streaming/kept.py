@@ -1,0 +1,72 @@
+"""Tables kept current by merging batches, with exactly-once bookkeeping.
+
+Each merge writes a complete new version of the table to the shared folder
+and then appends one row (version, batch id) to an append-only log. The
+latest logged version is the table; a batch id already in the log is skipped,
+so rerunning a batch changes nothing, and a merge that stopped before its log
+row was written is simply redone (its half-written version folder is
+overwritten). Reading a version back from Parquet also cuts the lineage, so
+a long series of merges never builds an ever-growing plan.
+
+This is the bookkeeping a table format's MERGE provides; it needs nothing
+beyond Parquet files in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_LOG_SCHEMA = StructType([StructField("version", LongType()), StructField("batch_id", StringType())])
+
+
+class KeptTable:
+    """A versioned Parquet table under ``root``, merged batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+
+    def _state(self) -> tuple[int | None, set[str]]:
+        log = self._log()
+        if log is None:
+            return None, set()
+        rows = log.collect()  # one small row per merged batch
+        if not rows:
+            return None, set()
+        return max(r.version for r in rows), {r.batch_id for r in rows}
+
+    def applied_batches(self) -> set[str]:
+        return self._state()[1]
+
+    def read(self) -> DataFrame:
+        version, _ = self._state()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def merge(self, batch_id: str, merge_fn) -> bool:
+        """Replace the table by ``merge_fn(current)`` unless ``batch_id`` was merged already.
+
+        Returns True when the batch was applied now.
+        """
+        version, applied = self._state()
+        if batch_id in applied:
+            return False
+        current = (self.spark.createDataFrame([], self.schema) if version is None
+                   else self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}"))
+        nxt = 0 if version is None else version + 1
+        merged = merge_fn(current).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        (self.spark.createDataFrame([(nxt, batch_id)], _LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
+        return True
