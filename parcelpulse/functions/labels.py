@@ -30,9 +30,9 @@ def low_review_label(score: str | Column, highest_low: int = 3) -> Column:
 
 
 def percent_text(ratio: str | Column, decimals: int = 1) -> Column:
-    """Ratio as a percentage rounded half-even, e.g. 0.0812 -> '8.1%' (decimals=1)."""
+    """Ratio as a percentage rounded half-even, e.g. 0.0812 -> '8.1%' (decimals=1); NULL stays NULL."""
     pct = F.bround(_col(ratio) * 100, decimals)
-    return F.concat(F.format_string(f"%.{decimals}f", pct), F.lit("%"))
+    return F.when(pct.isNotNull(), F.concat(F.format_string(f"%.{decimals}f", pct), F.lit("%")))
 
 
 def short_number_text(x: str | Column, decimals: int = 2) -> Column:
