@@ -11,7 +11,8 @@ single task to number them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,35 +83,63 @@ def with_source_row(df: DataFrame, name: str = "source_row") -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class ShopTables:
-    """The six exports of one data folder, read lazily."""
+    """The six exports of one data folder, each opened on first use.
 
-    orders: DataFrame
-    customers: DataFrame
-    lines: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    categories: DataFrame
+    Opening a Parquet table infers its schema from the file footers, so a job
+    only pays for the tables it actually reads.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> ShopTables:
-        return cls(
-            orders=read_table(spark, data_dir, ORDERS, with_position=True),
-            customers=read_table(spark, data_dir, CUSTOMERS),
-            lines=read_table(spark, data_dir, LINES),
-            reviews=read_table(spark, data_dir, REVIEWS, with_position=True),
-            products=read_table(spark, data_dir, PRODUCTS),
-            categories=read_table(spark, data_dir, CATEGORIES),
-        )
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """Tables keyed by export name, without position columns."""
-        return {
-            ORDERS: self.orders.drop(POS_FILE, POS_ROW),
-            CUSTOMERS: self.customers,
-            LINES: self.lines,
-            REVIEWS: self.reviews.drop(POS_FILE, POS_ROW),
-            PRODUCTS: self.products,
-            CATEGORIES: self.categories,
-        }
+        return cls(spark, data_dir)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, ORDERS, with_position=True)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, CUSTOMERS)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, LINES)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, REVIEWS, with_position=True)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, PRODUCTS)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, CATEGORIES)
+
+    def by_name(self) -> Mapping[str, DataFrame]:
+        """All six tables keyed by export name, as stored (no position columns), opened on use."""
+        return _TablesByName(self.spark, self.data_dir)
+
+
+class _TablesByName(Mapping):
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._dir, self._open = spark, data_dir, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in ALL_TABLES:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = read_table(self._spark, self._dir, name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(ALL_TABLES)
+
+    def __len__(self) -> int:
+        return len(ALL_TABLES)
