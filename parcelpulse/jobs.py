@@ -56,11 +56,12 @@ def _cells(t: ShopTables) -> DataFrame:
 # Ingest and data quality ---------------------------------------------------
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed orders with their file position (the unreadable-text quarantine is ``time_quarantine``)."""
-    return ords.ingest_orders(_t(spark, data_dir).orders)
+    """Write typed orders (with file position) and the unreadable-time quarantine; return typed orders."""
+    return reports.order_ingest_report(spark, data_dir, _report_dir(spark, "order_ingest", data_dir))
 
 
 def time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order time text that is present but unreadable: (order_id, column_name, raw_text)."""
     return ords.time_quarantine(_t(spark, data_dir).orders)
 
 

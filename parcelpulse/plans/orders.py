@@ -62,7 +62,7 @@ def time_quarantine(orders: DataFrame) -> DataFrame:
     ).select("order_id", "_t.column_name", "_t.raw_text")
     return stacked.where(
         F.col("raw_text").isNotNull()
-        & (F.trim(F.col("raw_text")) != "")
+        & ~F.col("raw_text").rlike(r"^\s*$")
         & parse_utc_timestamp("raw_text").isNull()
     )
 

@@ -10,14 +10,13 @@ whole: nothing partial, missing or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
+from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
@@ -110,6 +109,13 @@ def category_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
                       "mean_review", "position", "label")
 
 
+def order_ingest_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the typed orders table and the quarantine of unreadable time text; return typed orders."""
+    orders = ShopTables.load(spark, data_dir).orders
+    write_output(ords.time_quarantine(orders), f"{out_dir}/time_quarantine")
+    return write_output(ords.ingest_orders(orders), f"{out_dir}/typed_orders")
+
+
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Profiling job, run before any analysis; returns the NULL ranking."""
     tables = ShopTables.load(spark, data_dir).by_name()
@@ -118,46 +124,47 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return write_output(qa.missing_by_column(tables), f"{out_dir}/missing_by_column")
 
 
-def _refresh_outputs(r: _Run) -> dict[str, Callable[[], DataFrame]]:
-    t = r.t
-
-    def kpis() -> DataFrame:
-        return cat.category_kpis(cat.order_category_revenue(t.lines, t.products, t.categories), r.scored)
-
-    def cells() -> DataFrame:
-        return coh.cohort_revenue(r.clean, t.customers, t.lines)
-
-    return {
-        "delivery_cleaning_summary": lambda: dlv.delivery_cleaning_summary(t.orders),
-        "delay_histogram": lambda: dlv.delay_histogram(r.clean),
-        "late_delivery_share": lambda: dlv.late_delivery_share(r.clean),
-        "review_availability": lambda: rev.review_availability(r.clean, t.reviews),
-        "review_stats": lambda: rev.review_stats(r.scored),
-        "review_boxplot": lambda: rev.review_boxplot(r.scored),
-        "review_rank_sum_test": lambda: rev.review_rank_sum_test(r.scored),
-        "low_review_chi_square": lambda: rev.low_review_chi_square(r.scored),
-        "repeat_rate_by_experience": lambda: ret.repeat_rate_by_experience(r.profile),
-        "repeat_chi_square": lambda: ret.repeat_chi_square(r.profile),
-        "cohort_revenue_retention": lambda: coh.cohort_revenue_retention(cells()),
-        "avg_cohort_retention": lambda: coh.avg_cohort_retention(coh.cohort_revenue_retention(cells())),
-        "category_kpis": kpis,
-        "top_categories": lambda: cat.top_categories(kpis()),
-    }
+REFRESH_OUTPUTS = (
+    "delivery_cleaning_summary", "delay_histogram", "late_delivery_share", "review_availability",
+    "review_stats", "review_boxplot", "review_rank_sum_test", "low_review_chi_square",
+    "repeat_rate_by_experience", "repeat_chi_square", "cohort_revenue_retention",
+    "avg_cohort_retention", "category_kpis", "top_categories",
+)
 
 
 def report_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write all fourteen report outputs under ``out_dir``; list each with its row count.
 
     Every output is replaced whole on each run, so a run started again after
-    a stop ends with each output complete exactly once. The returned counts
-    are read back from the written files.
+    a stop ends with each output complete exactly once. Outputs built from
+    another output (average retention, the top ten) read the written table.
+    The returned counts are read back from the written files.
     """
     r = _Run(spark, data_dir, out_dir)
-    frames = []
-    for name, build in _refresh_outputs(r).items():
-        written = r.write(name, build())
-        frames.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("output_name"), "row_count"))
+    t = r.t
+    written: dict[str, DataFrame] = {}
+
+    def put(name: str, df: DataFrame) -> None:
+        written[name] = r.write(name, df)
+
+    put("delivery_cleaning_summary", dlv.delivery_cleaning_summary(t.orders))
+    put("delay_histogram", dlv.delay_histogram(r.clean))
+    put("late_delivery_share", dlv.late_delivery_share(r.clean))
+    put("review_availability", rev.review_availability(r.clean, t.reviews))
+    put("review_stats", rev.review_stats(r.scored))
+    put("review_boxplot", rev.review_boxplot(r.scored))
+    put("review_rank_sum_test", rev.review_rank_sum_test(r.scored))
+    put("low_review_chi_square", rev.low_review_chi_square(r.scored))
+    put("repeat_rate_by_experience", ret.repeat_rate_by_experience(r.profile))
+    put("repeat_chi_square", ret.repeat_chi_square(r.profile))
+    put("cohort_revenue_retention",
+        coh.cohort_revenue_retention(coh.cohort_revenue(r.clean, t.customers, t.lines)))
+    put("avg_cohort_retention", coh.avg_cohort_retention(written["cohort_revenue_retention"]))
+    put("category_kpis", cat.category_kpis(cat.order_category_revenue(t.lines, t.products, t.categories),
+                                           r.scored))
+    put("top_categories", cat.top_categories(written["category_kpis"]))
+    frames = [written[name].agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("output_name"), "row_count") for name in REFRESH_OUTPUTS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
