@@ -26,13 +26,21 @@ def _col(c: str | Column) -> Column:
 def parse_utc_timestamp(c: str | Column) -> Column:
     """Parse order time text as a UTC instant; unreadable text gives NULL.
 
-    The readable prefix is extracted with a regular expression and parsed
-    strictly (so 2021-02-30 or hour 24 give NULL) with an explicit UTC offset,
-    which keeps the result independent of the session time zone. Columns that
-    are already timestamps pass through unchanged.
+    Canonical text (``yyyy-MM-dd HH:mm:ss`` exactly) is parsed directly; only
+    other text pays for the regular expression that extracts the readable
+    prefix, since ``coalesce`` stops at the first non-NULL result. Both paths
+    parse strictly (so 2021-02-30 or hour 24 give NULL) with an explicit UTC
+    offset, which keeps the result independent of the session time zone, and
+    the fast path accepts a subset of what the prefix path accepts, with the
+    same value.
     """
-    prefix = F.regexp_extract(_col(c), TIME_PREFIX, 1)
-    return F.try_to_timestamp(F.concat(prefix, F.lit("Z")), F.lit("yyyy-M-d H:m:sX"))
+    text = _col(c)
+    # Exactly 19 characters starting with a digit: a four-digit year, no sign.
+    plain = (F.length(text) == 19) & F.substring(text, 1, 1).between("0", "9")
+    canonical = F.when(plain, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+    prefix = F.regexp_extract(text, TIME_PREFIX, 1)
+    lenient = F.try_to_timestamp(F.concat(prefix, F.lit("Z")), F.lit("yyyy-M-d H:m:sX"))
+    return F.coalesce(canonical, lenient)
 
 
 def coerce_timestamp(c: str, data_type: str) -> Column:

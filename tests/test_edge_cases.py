@@ -203,3 +203,12 @@ def test_zero_month0_revenue_gives_no_retention(spark, tmp_path):
 
 def test_edge_orders_fixture_is_complete():
     assert len(ORDERS) == 12
+
+
+def test_parse_rejects_what_the_prefix_rule_rejects(spark):
+    texts = ["12021-01-01 10:00:00", "+2021-01-01 10:00:00", "2021-01-01 10:00:00", "2021-13-01 10:00:00",
+             "2021-01-01 10:00:60", "2021-1-01 10:00:00 ", "٢٠٢١-01-01 10:00:00", "2021-01-01 10:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_utc_timestamp("s")).collect()]
+    assert got == [None, None, dt.datetime(2021, 1, 1, 10), None, None, dt.datetime(2021, 1, 1, 10), None,
+                   dt.datetime(2021, 1, 1, 10)]
