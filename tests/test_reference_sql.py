@@ -12,8 +12,8 @@ from parcelpulse.sources.tables import ALL_TABLES, table_path
 
 from .compare import assert_same_rows
 
-SQL_DIR = Path(jobs.__file__).resolve().parent / "plans"
-SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
+PACKAGE = Path(jobs.__file__).resolve().parent
+SQL_FILES = sorted([*PACKAGE.glob("plans/*.sql"), *PACKAGE.glob("streaming/*.sql")])
 
 
 def _duck(data_dir: str):
