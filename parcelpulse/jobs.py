@@ -20,6 +20,7 @@ from parcelpulse.plans import quality as qa
 from parcelpulse.plans import reports
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
+from parcelpulse.plans import sellers
 from parcelpulse.session import fresh_subdir, shared_dir
 from parcelpulse.sources.tables import CUSTOMERS, LINES, ORDERS, REVIEWS, ShopTables, table_path
 from parcelpulse.streaming import jobs as sjobs
@@ -329,3 +330,11 @@ def streaming_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sjobs.streaming_cohort_revenue(
         spark, table_path(data_dir, ORDERS), table_path(data_dir, CUSTOMERS),
         table_path(data_dir, LINES), fresh_subdir(spark, "stream-cohort-revenue"))
+
+
+# Sellers --------------------------------------------------------------------
+
+def seller_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: orders, revenue, clean delivered and late orders, late rate, mean score."""
+    t = _t(spark, data_dir)
+    return sellers.seller_delivery_kpis(t.lines, _clean(t), t.reviews)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelpulse.functions.labels import DELIVERED, late_label
 from parcelpulse.functions.times import (
     ORDER_TIME_COLUMNS,
+    coerce_timestamp,
     parse_utc_timestamp,
     whole_days_between,
 )
@@ -26,15 +27,12 @@ PURCHASED_AT = "order_purchase_timestamp"
 
 
 def typed_orders(orders: DataFrame, time_columns=ORDER_TIME_COLUMNS) -> DataFrame:
-    """Orders with each time column parsed as UTC; unreadable text becomes NULL."""
+    """Orders with each time column parsed as UTC; unreadable text becomes NULL.
+
+    Columns already stored as timestamps are kept; a missing column is an error.
+    """
     types = dict(orders.dtypes)
-    parsed = {}
-    for c in time_columns:
-        if types[c].startswith("timestamp"):
-            parsed[c] = F.col(c).cast("timestamp")
-        else:
-            parsed[c] = parse_utc_timestamp(c)
-    return orders.withColumns(parsed)
+    return orders.withColumns({c: coerce_timestamp(c, types[c]) for c in time_columns})
 
 
 def ingest_orders(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpulse import jobs
-from parcelpulse.sources.tables import CUSTOMERS, LINES, ORDERS, REVIEWS, read_table, table_path, with_source_row
+from parcelpulse.plans.orders import clean_delivered_orders
+from parcelpulse.plans.retention import customer_repeat_profile
+from parcelpulse.sources.tables import (
+    CUSTOMERS,
+    LINES,
+    ORDERS,
+    REVIEWS,
+    ShopTables,
+    read_table,
+    table_path,
+    with_source_row,
+)
 from parcelpulse.streaming import incremental as inc
 from parcelpulse.streaming import jobs as sjobs
 from parcelpulse.streaming.kept import KeptTable
@@ -66,7 +77,7 @@ def test_category_revenue_stream(spark, sample, tmp_path):
     src = tmp_path / "lines"
     src.mkdir()
     split_files(table_path(sample, LINES), src, 3)
-    t = jobs.ShopTables.load(spark, sample)
+    t = ShopTables.load(spark, sample)
     got = sjobs.streaming_category_revenue(spark, str(src), t.products, t.categories, str(tmp_path / "s"))
     pairs = jobs.order_category_revenue(spark, sample)
     expected = pairs.groupBy("product_category_name_english").agg(
@@ -142,6 +153,7 @@ def test_person_profile_merge(spark, sample, tmp_path):
     batches = _batches(spark, orders, str(tmp_path), n=4)
     customers = read_table(spark, sample, CUSTOMERS)
     got = inc.incremental_person_profile(spark, batches, customers, str(tmp_path / "kept"))
-    expected = jobs._profile(jobs.ShopTables.load(spark, sample)).select(
+    tables = ShopTables.load(spark, sample)
+    expected = customer_repeat_profile(clean_delivered_orders(tables.orders), tables.customers).select(
         "customer_unique_id", "first_order_id", "first_late_delivery", "delivered_orders", "repeat_customer")
     assert_same_rows(rows(got), rows(expected))
