@@ -19,7 +19,7 @@ from parcelpulse.functions.times import (
     parse_utc_timestamp,
     whole_days_between,
 )
-from parcelpulse.sources.tables import POS_FILE, POS_ROW, with_source_row
+from parcelpulse.sources.tables import POS, with_source_row
 
 DELIVERED_AT = "order_delivered_customer_date"
 ESTIMATED_AT = "order_estimated_delivery_date"
@@ -38,11 +38,11 @@ def typed_orders(orders: DataFrame, time_columns=ORDER_TIME_COLUMNS) -> DataFram
 def ingest_orders(orders: DataFrame) -> DataFrame:
     """Typed orders with their 0-based file position as ``source_row``.
 
-    ``orders`` must carry the file position columns (see ``add_file_position``).
+    ``orders`` must carry the file position column (see ``add_file_position``).
     Nothing is dropped; ids and status are copied unchanged.
     """
     cols = ["order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS]
-    typed = typed_orders(orders.select(*cols, POS_FILE, POS_ROW))
+    typed = typed_orders(orders.select(*cols, POS))
     return with_source_row(typed).select(*cols, "source_row")
 
 

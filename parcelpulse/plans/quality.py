@@ -20,8 +20,7 @@ from parcelpulse.sources.tables import (
     CUSTOMERS,
     LINES,
     ORDERS,
-    POS_FILE,
-    POS_ROW,
+    POS,
     PRODUCTS,
     REVIEWS,
 )
@@ -154,7 +153,7 @@ def review_multiplicity_audit(reviews: DataFrame) -> DataFrame:
     per_order = reviews.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.count("review_score").alias("_scored"),
-        F.min_by(F.col("review_score").isNull(), F.struct(POS_FILE, POS_ROW)).alias("_first_null"),
+        F.min_by(F.col("review_score").isNull(), F.col(POS)).alias("_first_null"),
     )
     first_null = F.col("_first_null")
     return per_order.groupBy("review_rows").agg(

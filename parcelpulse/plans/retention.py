@@ -16,7 +16,7 @@ from parcelpulse.functions.times import month_start
 from parcelpulse.operators.ordering import first_per_key, nulls_last
 from parcelpulse.operators.significance import chi_square_test, contingency_table
 from parcelpulse.plans.orders import PURCHASED_AT
-from parcelpulse.sources.tables import POS_FILE, POS_ROW
+from parcelpulse.sources.tables import POS
 
 PERSON = "customer_unique_id"
 
@@ -33,7 +33,7 @@ def delivered_orders_with_person(clean: DataFrame, customers: DataFrame) -> Data
 
 def _first_order_key() -> list:
     return [*nulls_last(F.col(PURCHASED_AT), F.lit(0).cast("timestamp")),
-            F.col(POS_FILE), F.col(POS_ROW)]
+            F.col(POS)]
 
 
 def first_delivered_order_per_person(clean: DataFrame, customers: DataFrame) -> DataFrame:

@@ -15,24 +15,31 @@ from parcelpulse.functions.labels import LATE, ON_TIME, low_review_label
 from parcelpulse.operators.distribution import boxplot_stats
 from parcelpulse.operators.ordering import first_per_key
 from parcelpulse.operators.significance import chi_square_test, contingency_table, rank_sum_test
-from parcelpulse.sources.tables import POS_FILE, POS_ROW
+from parcelpulse.sources.tables import POS
 
 
 def first_review_per_order(reviews: DataFrame) -> DataFrame:
     """One row per order: its first review row in file order.
 
-    ``reviews`` must carry file position columns. Implemented as a ``min_by``
-    aggregate on order_id, so it combines map-side and needs one shuffle.
+    ``reviews`` must carry the file position column. Implemented as a
+    ``min_by`` aggregate on order_id, so it combines map-side and needs one
+    shuffle.
     """
     return first_per_key(
-        reviews, ["order_id"], [F.col(POS_FILE), F.col(POS_ROW)],
-        ["review_id", "review_score", "review_creation_date"])
+        reviews, ["order_id"], [F.col(POS)], ["review_id", "review_score", "review_creation_date"])
+
+
+def first_review_scores(reviews: DataFrame) -> DataFrame:
+    """(order_id, review_score) of each order's first review row, NULL scores kept.
+
+    With a numeric value and a numeric position this is a hash aggregate.
+    """
+    return reviews.groupBy("order_id").agg(F.min_by("review_score", POS).alias("review_score"))
 
 
 def orders_with_first_review(clean: DataFrame, reviews: DataFrame) -> DataFrame:
     """Clean delivered orders left-joined to their first review's score."""
-    first = first_review_per_order(reviews).select("order_id", "review_score")
-    return clean.join(first, "order_id", "left")
+    return clean.join(first_review_scores(reviews), "order_id", "left")
 
 
 def scored_orders(clean: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelpulse.sources.tables import POS_FILE, POS_ROW
+from parcelpulse.sources.tables import POS, position_from
 
 NULL_TOKENS = ("", "NA")
 
@@ -25,15 +25,16 @@ def read_csv_table(spark: SparkSession, location: str, schema: StructType | None
     """Read CSV files at ``location``; columns of ``schema`` are selected by name and cast.
 
     Without a schema every column stays text. ``with_position`` adds the file
-    path and an in-file ordering key, so "first in file order" stays exact.
+    position column, so "first in file order" stays exact.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(location))
     cleaned = {c.lstrip("﻿").strip(): c for c in raw.columns}
     if with_position:
-        raw = raw.select(
-            "*", F.col("_metadata.file_path").alias(POS_FILE),
-            F.monotonically_increasing_id().alias(POS_ROW))
+        # A file is read whole by one task (multiLine), so the low bits of the
+        # generated id count its records in order.
+        raw = position_from(raw, F.col("_metadata.file_path"),
+                            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
 
     def text(name: str):
         v = F.trim(F.regexp_replace(F.col(f"`{cleaned[name]}`"), r"\r$", ""))
@@ -47,5 +48,5 @@ def read_csv_table(spark: SparkSession, location: str, schema: StructType | None
             raise ValueError(f"CSV at {location} lacks columns {missing}")
         cols = [text(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     if with_position:
-        cols += [F.col(POS_FILE), F.col(POS_ROW)]
+        cols.append(F.col(POS))
     return raw.select(*cols)

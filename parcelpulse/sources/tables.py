@@ -3,10 +3,10 @@
 The six tables are read by column name, never by position, so exports with
 extra or reordered columns still load. Row order matters in two places (the
 first review of an order, and ties between orders bought in the same second),
-so readers can attach each row's file position: the file path and the row's
-index inside that file, both read from the Parquet scan's hidden metadata.
-That keeps "first in file order" exact without funnelling rows through a
-single task to number them.
+so readers can attach each row's file position as one orderable number built
+from the file's path order and the row's index inside that file, both read
+from the Parquet scan's hidden metadata. That keeps "first in file order"
+exact without funnelling rows through a single task to number them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDERS = "shop_orders"
@@ -26,9 +26,10 @@ CATEGORIES = "category_names"
 
 ALL_TABLES = (ORDERS, CUSTOMERS, LINES, REVIEWS, PRODUCTS, CATEGORIES)
 
-# Columns holding file position; dropped before any result is returned.
-POS_FILE = "_pos_file"
-POS_ROW = "_pos_row"
+# Column holding each row's file position; dropped before any result is returned.
+POS = "_pos"
+# A position packs the file's ordinal (by path) above the row's index in its file.
+ROW_BITS = 40
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,43 +39,59 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *,
                with_position: bool = False) -> DataFrame:
-    """Read one export; optionally add its file position columns."""
+    """Read one export; optionally add its file position column."""
     df = spark.read.parquet(table_path(data_dir, name))
     return add_file_position(df) if with_position else df
 
 
+def position_from(df: DataFrame, file_col: Column, row_col: Column) -> DataFrame:
+    """Add ``_pos``, one orderable long: file ordinal by path, then row within the file.
+
+    A single input file needs no ordinal. Otherwise the ordinals come from the
+    distinct file paths (a combined aggregate with one row per file, ranked by
+    an unpartitioned window over that small table) and are broadcast back: the
+    table has one row per input file, a list the driver already holds to plan
+    the scan, so its size is bounded. Rows within a file stay below 2**40 and
+    files below 2**23.
+    """
+    tagged = df.select("*", file_col.alias("_pos_file"), row_col.alias("_pos_row"))
+    if len(df.inputFiles()) <= 1:
+        return tagged.withColumn(POS, F.col("_pos_row")).drop("_pos_file", "_pos_row")
+    ordinals = (tagged.select("_pos_file").distinct()
+                .select("_pos_file", (F.row_number().over(Window.orderBy("_pos_file")) - 1).alias("_ord")))
+    return (tagged.join(F.broadcast(ordinals), "_pos_file")
+            .withColumn(POS, F.shiftleft(F.col("_ord").cast("bigint"), ROW_BITS) + F.col("_pos_row"))
+            .drop("_pos_file", "_pos_row", "_ord"))
+
+
 def add_file_position(df: DataFrame) -> DataFrame:
-    """Add ``_pos_file`` and ``_pos_row``: where each row sits in its source file.
+    """Add ``_pos``: where each row sits in the input, files in path order, rows in file order.
 
-    Ordering rows by ``(_pos_file, _pos_row)`` is file order with files in
-    name order. The values come from the scan itself, so no shuffle or
-    single-partition window is needed.
+    Row indexes come from the Parquet scan's hidden metadata, so "first in file
+    order" stays exact without funnelling rows through one task to number them.
     """
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias(POS_FILE),
-        F.col("_metadata.row_index").alias(POS_ROW),
-    )
+    return position_from(df, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
 def with_source_row(df: DataFrame, name: str = "source_row") -> DataFrame:
-    """Replace the file position columns by one 0-based global row number.
+    """Replace ``_pos`` by one 0-based global row number.
 
     Rows are counted per file (a map-side combined aggregate with one row per
     file), file offsets are a running sum over that small table, and the
-    offsets are broadcast back. The offset table has one row per input file,
-    a list the driver already holds to plan the scan, so its size is bounded.
+    offsets are broadcast back.
     """
-    per_file = df.groupBy(POS_FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    with_file = df.withColumn("_ord", F.shiftright(F.col(POS), ROW_BITS))
+    per_file = with_file.groupBy("_ord").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = per_file.select(
-        POS_FILE,
-        (F.sum("_rows").over(Window.orderBy(POS_FILE).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+        "_ord",
+        F.coalesce(F.sum("_rows").over(Window.orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    row_in_file = F.col(POS) - F.shiftleft(F.col("_ord"), ROW_BITS)
     return (
-        df.join(F.broadcast(offsets), POS_FILE, "left")
-        .withColumn(name, (F.col("_offset") + F.col(POS_ROW)).cast("bigint"))
-        .drop("_offset", POS_FILE, POS_ROW)
+        with_file.join(F.broadcast(offsets), "_ord", "left")
+        .withColumn(name, (F.col("_offset") + row_in_file).cast("bigint"))
+        .drop("_offset", "_ord", POS)
     )
 
 

@@ -26,5 +26,5 @@ def test_csv_quirks(spark, tmp_path):
 def test_csv_two_columns_two_rows(spark, tmp_path):
     (tmp_path / "c.csv").write_text("product_category_name,product_category_name_english\ncasa,home\nlivros,books\n")
     df = read_csv_table(spark, str(tmp_path), with_position=True)
-    got = [(r.product_category_name, r.product_category_name_english) for r in df.orderBy("_pos_row").collect()]
+    got = [(r.product_category_name, r.product_category_name_english) for r in df.orderBy("_pos").collect()]
     assert got == [("casa", "home"), ("livros", "books")]

@@ -17,7 +17,7 @@ BATCH_QUERIES = [
 
 # Windows may run unpartitioned only over small, already aggregated tables: these
 # ordering keys belong to per-value counts, per-file counts or per-category rows.
-SMALL_ORDERED_WINDOWS = ("review_score", "_pos_file", "revenue_in_category", "x")
+SMALL_ORDERED_WINDOWS = ("review_score", "_pos_file", "_ord", "revenue_in_category", "x")
 
 
 def _plan(df) -> str:
