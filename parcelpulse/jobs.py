@@ -152,6 +152,11 @@ def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.review_stats(_scored(_t(spark, data_dir)))
 
 
+def review_stats_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored orders, late share and mean scores (overall, on time, late) per purchase month."""
+    return rev.review_stats_by_purchase_month(_scored(_t(spark, data_dir)))
+
+
 def mean_review_by_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.mean_review_by_delay_days(_scored(_t(spark, data_dir)))
 
@@ -251,6 +256,12 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kpis(_t(spark, data_dir))
 
 
+def freight_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines, item value, freight and freight share of item value per category."""
+    t = _t(spark, data_dir)
+    return cat.freight_share_by_category(t.lines, t.products, t.categories)
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.top_categories(_kpis(_t(spark, data_dir)))
 

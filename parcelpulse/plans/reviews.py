@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpulse.functions.labels import LATE, ON_TIME, low_review_label
+from parcelpulse.functions.times import month_start
 from parcelpulse.operators.distribution import boxplot_stats
 from parcelpulse.operators.ordering import first_per_key
 from parcelpulse.operators.significance import chi_square_test, contingency_table, rank_sum_test
+from parcelpulse.plans.orders import PURCHASED_AT
 from parcelpulse.sources.tables import POS
 
 
@@ -70,6 +72,25 @@ def review_stats(scored: DataFrame) -> DataFrame:
     )
 
 
+def review_stats_by_purchase_month(scored: DataFrame) -> DataFrame:
+    """Scored orders, late share and mean first-review score per UTC purchase month.
+
+    Follows satisfaction over time: the overall mean next to the on-time and
+    late means, so a month where late orders pile up shows both effects. One
+    hash aggregate on the month, combined map-side.
+    """
+    s = F.col("review_score")
+    late = F.col("late_delivery") == LATE
+    return scored.groupBy(month_start(PURCHASED_AT).alias("purchase_month")).agg(
+        F.count(F.lit(1)).alias("scored_orders"),
+        F.count_if(late).cast("bigint").alias("late_orders"),
+        F.avg(late.cast("double")).alias("late_share"),
+        F.avg(s).alias("mean_review"),
+        F.avg(F.when(F.col("late_delivery") == ON_TIME, s)).alias("mean_review_on_time"),
+        F.avg(F.when(late, s)).alias("mean_review_late"),
+    )
+
+
 def mean_review_by_delay_days(scored: DataFrame) -> DataFrame:
     """Scored orders and their mean first-review score per whole-day delay."""
     return scored.groupBy("delivery_delay_days").agg(

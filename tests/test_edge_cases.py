@@ -112,6 +112,32 @@ def test_category_kpis(spark, edge):
     assert (2, "books", "Late: 50% | Avg review: 3") in top
 
 
+def test_review_stats_by_purchase_month(spark, edge):
+    # o12's first review has no score, so it is left out; o08 has no review.
+    assert_same_rows(rows(jobs.review_stats_by_purchase_month(spark, edge)), [
+        (dt.date(2017, 1, 1), 3, 1, 1 / 3, 10 / 3, 4.5, 1.0),
+        (dt.date(2017, 2, 1), 2, 1, 0.5, 2.5, 3.0, 2.0),
+        (dt.date(2017, 3, 1), 1, 0, 0.0, 5.0, 5.0, None),
+        (dt.date(2018, 2, 1), 1, 0, 0.0, 5.0, 5.0, None)])
+
+
+def test_freight_share_by_category(spark, edge):
+    # Every edge line carries 1.00 freight; o12's only line has no price.
+    got = rows(jobs.freight_share_by_category(spark, edge).select(
+        "product_category_name_english", "orders_in_category", "lines_in_category",
+        F.col("revenue_in_category").cast("double"), F.col("freight_in_category").cast("double"),
+        "freight_share"))
+    assert_same_rows(got, [(None, 1, 1, 500.0, 1.0, 1 / 500), ("books", 4, 4, 280.0, 4.0, 4 / 280),
+                           ("home", 4, 5, 150.0, 5.0, 5 / 150), ("unknown", 2, 2, 130.0, 2.0, 2 / 130)])
+
+
+def test_freight_share_is_null_without_item_value(spark, tmp_path):
+    folder = write_edge_tables(str(tmp_path), lines=[("o01", "p1", None), ("o02", "p1", "0")])
+    got = rows(jobs.freight_share_by_category(spark, folder).select(
+        "product_category_name_english", "orders_in_category", "freight_share"))
+    assert got == [("home", 2, None)]
+
+
 def test_histogram_bins(spark):
     delays = spark.createDataFrame([(v,) for v in (0, 1, 5, 0, -9, -10, 40, -3, -2)], "d int")
     got = rows(equal_width_histogram(delays, "d", bins=6, view=None).orderBy("bin_lower").select("bin_lower", "n"))
