@@ -129,6 +129,12 @@ def late_share_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFram
     return dlv.late_share_by_purchase_month(_clean(_t(spark, data_dir)))
 
 
+def late_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean delivered orders, late orders, late share and mean delay per customer state."""
+    t = _t(spark, data_dir)
+    return dlv.late_share_by_state(_clean(t), t.customers)
+
+
 def delay_summary_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.delay_summary_by_status(_clean(_t(spark, data_dir)))
 

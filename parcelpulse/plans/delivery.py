@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpulse.functions.labels import percent_text
+from parcelpulse.functions.labels import LATE, percent_text
 from parcelpulse.functions.times import month_start
 from parcelpulse.operators.distribution import equal_width_histogram
 from parcelpulse.plans.orders import (
@@ -60,6 +60,28 @@ def late_share_by_purchase_month(clean: DataFrame) -> DataFrame:
             .withColumn("late_share", F.col("late_orders") / F.col("orders")))
 
 
+def late_share_by_state(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Clean delivered orders, late orders, late share and mean delay per customer state.
+
+    Orders are first summed per customer_id, combined map-side, so a customer
+    id holding a large share of the orders (or the NULL id) reaches the join
+    as one row; the join's shuffle on customer_id reuses that partitioning.
+    Orders without a customer row, or whose customer has no state, form the
+    NULL state.
+    """
+    per_customer = clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(F.col("late_delivery") == LATE).cast("bigint").alias("_late"),
+        F.sum("delivery_delay_days").cast("bigint").alias("_delay"))
+    joined = per_customer.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return (joined.groupBy("customer_state")
+            .agg(F.sum("_orders").alias("orders"), F.sum("_late").alias("late_orders"),
+                 F.sum("_delay").alias("_delay"))
+            .select("customer_state", "orders", "late_orders",
+                    (F.col("late_orders") / F.col("orders")).alias("late_share"),
+                    (F.col("_delay") / F.col("orders")).alias("mean_delay_days")))
+
+
 def delay_summary_by_status(clean: DataFrame) -> DataFrame:
     """Count, mean, exact median and extremes of the delay per late label."""
     d = F.col("delivery_delay_days")

@@ -15,7 +15,7 @@ from parcelpulse.operators.distribution import boxplot_stats, equal_width_histog
 from parcelpulse.operators.significance import chi_square_test, contingency_table, rank_sum_test
 
 from .compare import assert_same_rows
-from .edge_tables import ORDERS, write_edge_tables
+from .edge_tables import CUSTOMERS, ORDERS, write_edge_tables
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +121,17 @@ def test_review_stats_by_purchase_month(spark, edge):
         (dt.date(2018, 2, 1), 1, 0, 0.0, 5.0, 5.0, None)])
 
 
+def test_late_share_by_state(spark, edge):
+    assert_same_rows(rows(jobs.late_share_by_state(spark, edge)), [("SP", 9, 3, 1 / 3, 22 / 9)])
+
+
+def test_orders_without_customer_row_form_null_state(spark, tmp_path):
+    kept = [c for c in CUSTOMERS if c[0] not in ("c10", "c12")]
+    folder = write_edge_tables(str(tmp_path), customers=kept)
+    assert_same_rows(rows(jobs.late_share_by_state(spark, folder)), [
+        ("SP", 7, 3, 3 / 7, 27 / 7), (None, 2, 0, 0.0, -2.5)])
+
+
 def test_freight_share_by_category(spark, edge):
     # Every edge line carries 1.00 freight; o12's only line has no price.
     got = rows(jobs.freight_share_by_category(spark, edge).select(
