@@ -1,9 +1,9 @@
 """Results stay exact when a few keys hold a third of the rows.
 
 The tables are generated here (all values made up): one product holds a third
-of all lines, a third of orders have no customer row (so they pool into the
-unknown person), one person holds a third of the remaining orders, and some
-review and line rows repeat. Broadcast joins are switched off and the adaptive
+of all lines, one seller ships every line, a third of orders have no customer
+row (so they pool into the unknown person and the NULL state), one person holds
+a third of the remaining orders, and some review and line rows repeat. Broadcast joins are switched off and the adaptive
 skew thresholds lowered, so the sort-merge joins run with split partitions.
 """
 
@@ -28,7 +28,9 @@ PACKAGE = Path(jobs.__file__).resolve().parent
 CHECKED = ["review_stats", "review_rank_sum_test", "customer_repeat_profile", "first_delivered_order_per_person",
            "order_cohorts", "cohort_revenue_retention", "avg_cohort_retention", "category_kpis",
            "top_categories", "order_category_revenue", "unmapped_category_names", "orphan_keys_audit",
-           "review_multiplicity_audit", "duplicate_rows_audit", "repeat_chi_square", "delay_histogram"]
+           "review_multiplicity_audit", "duplicate_rows_audit", "repeat_chi_square", "delay_histogram",
+           "late_share_by_state", "freight_share_by_category", "seller_delivery_kpis",
+           "review_stats_by_purchase_month", "late_share_by_purchase_month"]
 
 _TS = pa.timestamp("us", tz="UTC")
 
