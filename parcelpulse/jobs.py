@@ -163,6 +163,12 @@ def review_stats_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFr
     return rev.review_stats_by_purchase_month(_scored(_t(spark, data_dir)))
 
 
+def review_stats_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored orders, late share, mean score and mean late-order score per customer state."""
+    t = _t(spark, data_dir)
+    return rev.review_stats_by_state(_scored(t), t.customers)
+
+
 def mean_review_by_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.mean_review_by_delay_days(_scored(_t(spark, data_dir)))
 

@@ -91,6 +91,31 @@ def review_stats_by_purchase_month(scored: DataFrame) -> DataFrame:
     )
 
 
+def review_stats_by_state(scored: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scored orders, late share and mean first-review score per customer state.
+
+    Does regional lateness explain regional satisfaction? Scored orders are
+    first summed per customer_id (combined map-side, so a hot or NULL
+    customer id reaches the join as one row), then joined to customers and
+    summed per state. Orders without a customer row, or whose customer has no
+    state, form the NULL state.
+    """
+    late = F.col("late_delivery") == LATE
+    per_customer = scored.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(late).cast("bigint").alias("_late"),
+        F.sum("review_score").cast("bigint").alias("_score"),
+        F.sum(F.when(late, F.col("review_score"))).cast("bigint").alias("_late_score"))
+    joined = per_customer.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return (joined.groupBy("customer_state")
+            .agg(F.sum("_orders").alias("scored_orders"), F.sum("_late").alias("late_orders"),
+                 F.sum("_score").alias("_score"), F.sum("_late_score").alias("_late_score"))
+            .select("customer_state", "scored_orders", "late_orders",
+                    (F.col("late_orders") / F.col("scored_orders")).alias("late_share"),
+                    (F.col("_score") / F.col("scored_orders")).alias("mean_review"),
+                    F.try_divide(F.col("_late_score"), F.col("late_orders")).alias("mean_review_late")))
+
+
 def mean_review_by_delay_days(scored: DataFrame) -> DataFrame:
     """Scored orders and their mean first-review score per whole-day delay."""
     return scored.groupBy("delivery_delay_days").agg(

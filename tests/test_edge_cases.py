@@ -132,6 +132,18 @@ def test_orders_without_customer_row_form_null_state(spark, tmp_path):
         ("SP", 7, 3, 3 / 7, 27 / 7), (None, 2, 0, 0.0, -2.5)])
 
 
+def test_review_stats_by_state(spark, edge):
+    # Scored: o01 5, o02 2 (late), o03 1 (late), o04 4, o05 3, o06 5, o10 5.
+    assert_same_rows(rows(jobs.review_stats_by_state(spark, edge)), [("SP", 7, 2, 2 / 7, 25 / 7, 1.5)])
+
+
+def test_review_stats_without_customer_row_form_null_state(spark, tmp_path):
+    kept = [c for c in CUSTOMERS if c[0] not in ("c02", "c10")]
+    folder = write_edge_tables(str(tmp_path), customers=kept)
+    assert_same_rows(rows(jobs.review_stats_by_state(spark, folder)), [
+        ("SP", 5, 1, 0.2, 3.6, 1.0), (None, 2, 1, 0.5, 3.5, 2.0)])
+
+
 def test_freight_share_by_category(spark, edge):
     # Every edge line carries 1.00 freight; o12's only line has no price.
     got = rows(jobs.freight_share_by_category(spark, edge).select(

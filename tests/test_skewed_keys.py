@@ -30,7 +30,7 @@ CHECKED = ["review_stats", "review_rank_sum_test", "customer_repeat_profile", "f
            "top_categories", "order_category_revenue", "unmapped_category_names", "orphan_keys_audit",
            "review_multiplicity_audit", "duplicate_rows_audit", "repeat_chi_square", "delay_histogram",
            "late_share_by_state", "freight_share_by_category", "seller_delivery_kpis",
-           "review_stats_by_purchase_month", "late_share_by_purchase_month"]
+           "review_stats_by_purchase_month", "late_share_by_purchase_month", "review_stats_by_state"]
 
 _TS = pa.timestamp("us", tz="UTC")
 
