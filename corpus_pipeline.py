@@ -6,8 +6,6 @@ written before the next stage reads it, so a lost executor costs one stage at mo
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from parcelpulse.llm.minhash_dedup import near_duplicates
 from parcelpulse.llm.packing import pack_documents
 from parcelpulse.llm.quality_rules import rule_measures, with_verdicts
 from parcelpulse.llm.suffix_dedup import remove_repeats
+from parcelpulse.session import fresh_subdir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = fresh_subdir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpulse.session import fresh_subdir
+
 #: Text bytes handled at once in a task; one longer text is handled on its own.
 SLICE_BYTES = 2_000_000
 
@@ -26,10 +27,7 @@ _ROOT = np.uint64(0x9E3779B97F4A7C15)
 def stored(df: DataFrame) -> DataFrame:
     """Cut the lineage: write the rows to a new folder beside the shared checkpoints and read them from there."""
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    path = f"{folder.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    path = fresh_subdir(spark, "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import stored
 from parcelpulse.llm.decontamination import benchmark_leaks
+from parcelpulse.llm.lm_scoring import fit_models, score_documents
 from parcelpulse.llm.minhash_dedup import near_duplicates
 from parcelpulse.llm.packing import pack_documents
 from parcelpulse.llm.quality_rules import rule_measures, with_verdicts
 from parcelpulse.llm.suffix_dedup import remove_repeats
 from parcelpulse.llm.token_codes import read_token_codes, write_token_codes
+from parcelpulse.session import fresh_subdir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +50,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids to addressable files in the shared folder, and tell per document what they hold."""
-    path = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/token-codes-{uuid.uuid4().hex}"
+    path = fresh_subdir(spark, "token-codes")
     write_token_codes(_table(spark, data_dir, "documents"), path)
     return read_token_codes(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document looks like those labelled good, against the corpus as a whole."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
+    return score_documents(docs, fit_models(docs.join(good, "doc_id", "left")))

@@ -26,7 +26,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
 
