@@ -194,17 +194,23 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), pa.array(labels, pa.float64())], names=["values", "label"])
 
 
+def sample_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The pages whose html has the ``sample`` least hashes; of equal pages one."""
+    hashed = pages.where("html is not null").withColumn("_hash", F.xxhash64("html"))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(sample).agg(F.max("_hash")).first()[0]
+    whole = F.struct(*pages.columns)
+    return (hashed.where(F.col("_hash") <= F.lit(last).cast("long")).groupBy("_hash")
+            .agg(F.first(whole).alias("_page")).select("_page.*"))
+
+
 def fit_extractor(labelled: DataFrame, sample: int = SAMPLE) -> ElementScorer:
     """Fit the trees on pages with known main text.
 
-    Takes html and text, the main text with one block per line. If there are more than ``sample`` pages, those with
-    the least hash are used.
+    Takes html and text, the main text with one block per line. Of more than ``sample`` pages a sample is used.
     """
-    chosen = labelled.select("html", "text").where("html is not null").orderBy(F.xxhash64("html"), "text").limit(sample)
-    # dealt out again, as a limit leaves one partition
-    elements = stored(chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "html")
-                      .mapInArrow(_label, "values array<double>, label double"))
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, minInstancesPerNode=5)
+    chosen = sample_pages(labelled.select("html", "text"), sample)
+    elements = stored(chosen.mapInArrow(_label, "values array<double>, label double"))
+    trees = GBTClassifier(maxIter=24, maxDepth=5, stepSize=0.4, seed=1, minInstancesPerNode=20)
     return ElementScorer(trees.fit(elements.select(array_to_vector("values").alias("features"), "label")))
 
 
