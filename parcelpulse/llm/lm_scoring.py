@@ -24,8 +24,8 @@ LEAST_SHARE = 5e-7
 PAIR_WEIGHT = 0.5
 #: The entry that holds the number of all words.
 _ALL_WORDS = 0
-#: Words whose grams a task sums up before it hands them on.
-_HELD_WORDS = 2_000_000
+#: Occurrences that a task sums up before it hands them on.
+_HELD_GRAMS = 5_000_000
 
 
 def _grams(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +47,34 @@ def _summed(held: list[np.ndarray]) -> pa.RecordBatch:
          pa.array(np.add.reduceat(target, starts))], names=["gram", "n", "n_target"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size, words_seen, target_seen = [], 0, 0, 0
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in a sorted array."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), dtype=bool)
+
+
+def _count(batches: Iterator[pa.RecordBatch], vocabulary=None) -> Iterator[pa.RecordBatch]:
+    """Count the words, or with a vocabulary the pairs of its words."""
+    held, size, seen = [], 0, np.zeros(2, dtype=np.int64)
     for batch in text_slices(batches, "text"):
         words, first = word_hashes(as_bytes(batch.column("text")))
         chosen = np.array(batch.column("is_target").fill_null(False).to_pylist(), dtype=np.uint64)
         mark = np.repeat(chosen, np.diff(first))
         single, double = _grams(words, first)
-        held += [single | mark, (double | mark)[double != 0]]
-        size += len(words)
-        words_seen, target_seen = words_seen + len(words), target_seen + int(mark.sum())
-        if size >= _HELD_WORDS:
+        seen += len(words), int(mark.sum())
+        if vocabulary is None:
+            held.append(single | mark)
+        else:
+            known = _is_among(single, vocabulary.value)
+            pairs = known & np.append(False, known[:-1])[:len(known)] & (double != 0)
+            held.append(double[pairs] | mark[pairs])
+        size += len(held[-1])
+        if size >= _HELD_GRAMS:
             yield _summed(held)
             held, size = [], 0
     if size:
         yield _summed(held)
-    yield pa.RecordBatch.from_arrays([pa.array([_ALL_WORDS]), pa.array([words_seen]), pa.array([target_seen])],
-                                     names=["gram", "n", "n_target"])
+    if vocabulary is None:
+        yield pa.RecordBatch.from_arrays([pa.array([_ALL_WORDS]), *(pa.array([n]) for n in seen)], names=["gram", "n", "n_target"])
 
 
 class PairedModels:
@@ -94,16 +105,26 @@ class PairedModels:
 
 
 def fit_models(docs: DataFrame) -> PairedModels:
-    """Count the words and word pairs of all documents; ``is_target`` (null: false) marks the target ones."""
-    counts = stored(docs.select("text", F.col("is_target").cast("boolean").alias("is_target"))
-                    .mapInArrow(_count, "gram long, n long, n_target long")
-                    .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-                    .where(f"n > 1 or gram = {_ALL_WORDS}"))
-    total = counts.where(f"gram = {_ALL_WORDS}").agg(F.sum("n")).first()[0] or 0
-    table = counts.where((F.col("n") >= LEAST_SHARE * total) | (F.col("gram") == _ALL_WORDS)).toArrow()
-    if not table.num_rows:
+    """Count the words and word pairs of all documents; ``is_target`` (null: false) marks the target ones.
+
+    A pair cannot be more frequent than its words, so only pairs of words in the vocabulary are counted.
+    """
+    docs = docs.select("text", F.col("is_target").cast("boolean").alias("is_target"))
+
+    def counted(vocabulary=None) -> DataFrame:
+        return (docs.mapInArrow(lambda b: _count(b, vocabulary), "gram long, n long, n_target long")
+                .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).where(f"n > 1 or gram = {_ALL_WORDS}"))
+
+    words = stored(counted())
+    total = words.where(f"gram = {_ALL_WORDS}").agg(F.sum("n")).first()[0] or 0
+    frequent = (F.col("n") >= LEAST_SHARE * total) | (F.col("gram") == _ALL_WORDS)
+    known = [words.where(frequent).toArrow()]
+    if not known[0].num_rows:
         return PairedModels(np.zeros(1, np.uint64), np.zeros(1), np.zeros(1))
-    return PairedModels(*(table.column(c).to_numpy().view(np.uint64 if c == "gram" else np.int64) for c in ("gram", "n", "n_target")))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(np.sort(known[0].column("gram").to_numpy().view(np.uint64)))
+    known.append(counted(vocabulary).where(frequent).toArrow())
+    grams, n, n_target = (pa.concat_tables(known).column(c).to_numpy() for c in ("gram", "n", "n_target"))
+    return PairedModels(grams.view(np.uint64), n, n_target)
 
 
 def _score(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.RecordBatch]:
