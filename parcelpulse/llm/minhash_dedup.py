@@ -4,7 +4,7 @@ One hash orders all shingles. It is cut into bins, and a document's signature is
 each bin; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature put documents into buckets. A bucket does not emit its
 pairs: its members are compared with a hub, as a star. Confirmed links join documents into
-components, and only buckets that still hold several components get further hubs, four times as
+components, and only buckets that still hold several components get further hubs, 16 times as
 many each round, until every member was compared with all members outside its own component.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -94,30 +95,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     signed = stored(docs.mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>"))
     # documents with equal sets count once from here on
     classes = (signed.where("digest is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).where("id is not null"))
-    buckets = stored(classes.select("id", "digest", F.explode("bands").alias("key")))
+               .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).where("id is not null"))
+    buckets = stored(classes.select("id", "size", F.explode("bands").alias("key")))
     shared = buckets.groupBy("key").count().where("count > 1").select("key")
-    members = stored(buckets.join(shared, "key").select("key", "id", F.col("id").alias("root")))
+    members = stored(buckets.join(shared, "key").select("key", "id", "size", F.col("id").alias("root")))
     texts = stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
                    .select(F.col("doc_id").alias("id"), "text"))
-    links, hubs = None, 1
+    roots, hubs = None, 1
     while not members.isEmpty():
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        stars = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "root")).alias("hub")).select("key", "hub")
+        stars = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "root", "size")).alias("hub")).select("key", "hub")
+        # sets of too different sizes cannot be similar enough
         pairs = (members.join(stars, "key").where("root <> hub.root")
+                 .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
                  .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub")).distinct())
-        found = (pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-                 .mapInArrow(lambda b: _confirm(b, percent), f"id {id_type}, hub {id_type}"))
-        links = stored(found if links is None else found.unionByName(links))
-        roots = components(links, "id", "hub")
-        rest = (members.join(stars.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti").drop("root")
-                .join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .select("key", "id", F.coalesce("root", "id").alias("root")))
+        found = stored(pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+                       .mapInArrow(lambda b: _confirm(b, percent), f"id {id_type}, hub {id_type}"))
+        if not found.isEmpty():
+            known = [] if roots is None else [roots.select(F.col("node").alias("id"), F.col("root").alias("hub"))]
+            roots = components(reduce(DataFrame.unionByName, known, found), "id", "hub")
+        rest = members.join(stars.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
+        if roots is not None:
+            rest = (rest.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
+                    .select("key", "id", "size", F.coalesce("root", "id").alias("root")))
         open_keys = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
         members = stored(rest.join(open_keys, "key"))
-        hubs *= 4
+        hubs *= 16
     owners = classes.select("digest", "id")
-    if links is not None:
+    if roots is not None:
         owners = (owners.join(roots.withColumnRenamed("node", "id"), "id", "left")
                   .select("digest", F.coalesce("root", "id").alias("id")))
     return (signed.join(owners, "digest", "left")
