@@ -55,12 +55,18 @@ def whole_days_between(start: str | Column, end: str | Column) -> Column:
 
     23h59m59s late is 0 days, 12 hours early is 0 days, 24 hours late is 1.
     """
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
+    return F.call_function("div", micros, F.lit(86_400_000_000)).cast("int")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts).cast("timestamp")) / 86_400).cast("int"))
 
 
 def month_start(ts: str | Column) -> Column:
     """First day of the UTC month of a timestamp, as a DATE."""
-    return F.trunc(_col(ts).cast("date"), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def months_between_calendar(later: str | Column, earlier: str | Column) -> Column:

@@ -34,12 +34,16 @@ def _clean(t: ShopTables) -> DataFrame:
     return ords.clean_delivered_orders(t.orders)
 
 
+def _clean_in_file_order(t: ShopTables) -> DataFrame:
+    return ords.clean_delivered_orders(t.orders_in_file_order)
+
+
 def _scored(t: ShopTables) -> DataFrame:
     return rev.scored_orders(_clean(t), t.reviews)
 
 
 def _profile(t: ShopTables) -> DataFrame:
-    return ret.customer_repeat_profile(_clean(t), t.customers)
+    return ret.customer_repeat_profile(_clean_in_file_order(t), t.customers)
 
 
 def _pairs(t: ShopTables) -> DataFrame:
@@ -206,7 +210,7 @@ def delivered_orders_with_person(spark: SparkSession, data_dir: str) -> DataFram
 
 def first_delivered_order_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return ret.first_delivered_order_per_person(_clean(t), t.customers)
+    return ret.first_delivered_order_per_person(_clean_in_file_order(t), t.customers)
 
 
 def customer_repeat_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ class _Run:
     @property
     def clean(self) -> DataFrame:
         if self._clean is None:
-            self._clean = _materialise(self.spark, clean_delivered_orders(self.t.orders),
+            self._clean = _materialise(self.spark, clean_delivered_orders(self.t.orders_in_file_order),
                                        f"{self.out}/_work/clean_delivered_orders")
         return self._clean
 
@@ -111,7 +111,7 @@ def category_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 def order_ingest_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the typed orders table and the quarantine of unreadable time text; return typed orders."""
-    orders = ShopTables.load(spark, data_dir).orders
+    orders = ShopTables.load(spark, data_dir).orders_in_file_order
     write_output(ords.time_quarantine(orders), f"{out_dir}/time_quarantine")
     return write_output(ords.ingest_orders(orders), f"{out_dir}/typed_orders")
 

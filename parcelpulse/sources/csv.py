@@ -24,11 +24,11 @@ def read_csv_table(spark: SparkSession, location: str, schema: StructType | None
                    with_position: bool = False, null_tokens=NULL_TOKENS) -> DataFrame:
     """Read CSV files at ``location``; columns of ``schema`` are selected by name and cast.
 
-    Without a schema every column stays text. ``with_position`` adds the file
+    Files whose headers differ in names or order raise an error. Without a schema every column stays text. ``with_position`` adds the file
     position column, so "first in file order" stays exact.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(location))
+           .option("enforceSchema", False).option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(location))
     cleaned = {c.lstrip("﻿").strip(): c for c in raw.columns}
     if with_position:
         # A file is read whole by one task (multiLine), so the low bits of the

@@ -112,6 +112,11 @@ class ShopTables:
 
     @cached_property
     def orders(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, ORDERS)
+
+    @cached_property
+    def orders_in_file_order(self) -> DataFrame:
+        """Orders with their file position, for jobs that settle ties by it."""
         return read_table(self.spark, self.data_dir, ORDERS, with_position=True)
 
     @cached_property

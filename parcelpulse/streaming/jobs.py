@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from parcelpulse.functions.times import utc_date
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans.orders import PURCHASED_AT, clean_delivered_orders
@@ -77,7 +78,7 @@ def streaming_daily_delivery_counts(spark: SparkSession, orders_location: str, s
     state holds one row per purchase day, which the calendar bounds.
     """
     orders = read_stream(spark, orders_location)
-    daily = clean_delivered_orders(orders).groupBy(F.to_date(PURCHASED_AT).alias("purchase_date")).agg(
+    daily = clean_delivered_orders(orders).groupBy(utc_date(PURCHASED_AT).alias("purchase_date")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(F.col("late_delivery") == "Late").cast("bigint").alias("late_orders"))
     out = f"{state_dir}/daily_delivery_counts"

@@ -33,8 +33,10 @@ class KeptTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _state(self) -> tuple[int | None, set[str]]:
         log = self._log()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from parcelpulse.sources.csv import read_csv_table
@@ -28,3 +29,10 @@ def test_csv_two_columns_two_rows(spark, tmp_path):
     df = read_csv_table(spark, str(tmp_path), with_position=True)
     got = [(r.product_category_name, r.product_category_name_english) for r in df.orderBy("_pos").collect()]
     assert got == [("casa", "home"), ("livros", "books")]
+
+
+def test_csv_files_with_other_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,id\ny,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_table(spark, str(tmp_path)).collect()

@@ -32,3 +32,11 @@ def test_first_review_and_source_row_span_files(spark, tmp_path):
     assert rows == {f"o{i:02d}": i - 1 for i in range(1, 13)}
     ties = {r.customer_unique_id: r.order_id for r in jobs.first_delivered_order_per_person(spark, folder).collect()}
     assert ties["u2"] == "o03"
+
+
+def test_orders_without_file_order_are_scanned_once(spark, tmp_path):
+    folder = write_edge_tables(str(tmp_path))
+    _split_into_folder(table_path(folder, ORDERS), 5)
+    for query in (jobs.delivery_delay, jobs.status_value_counts):
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan

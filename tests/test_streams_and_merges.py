@@ -139,6 +139,12 @@ def test_delivered_orders_later_row_replaces(spark, tmp_path):
     assert rows(kept.read()) == [("a", 4, "Late")]
     inc.merge_delivered_orders(kept, "two", later)
     assert rows(kept.read()) == []
+    both = first.withColumn("source_row", F.lit(0)).unionByName(later.withColumn("source_row", F.lit(1)))
+    inc.merge_delivered_orders(kept, "three", both)
+    assert rows(kept.read()) == []
+    again = first.withColumn("source_row", F.lit(2)).unionByName(both)
+    inc.merge_delivered_orders(kept, "four", again)
+    assert rows(kept.read()) == [("a", 4, "Late")]
 
 
 def test_order_revenue_merge(spark, sample, tmp_path):
@@ -154,6 +160,6 @@ def test_person_profile_merge(spark, sample, tmp_path):
     customers = read_table(spark, sample, CUSTOMERS)
     got = inc.incremental_person_profile(spark, batches, customers, str(tmp_path / "kept"))
     tables = ShopTables.load(spark, sample)
-    expected = customer_repeat_profile(clean_delivered_orders(tables.orders), tables.customers).select(
+    expected = customer_repeat_profile(clean_delivered_orders(tables.orders_in_file_order), tables.customers).select(
         "customer_unique_id", "first_order_id", "first_late_delivery", "delivered_orders", "repeat_customer")
     assert_same_rows(rows(got), rows(expected))
