@@ -4,8 +4,10 @@ One hash orders all shingles. It is cut into bins, and a document's signature is
 each bin; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature put documents into buckets. A bucket does not emit its
 pairs: its members are compared with a hub, as a star. Confirmed links join documents into
-components, and only buckets that still hold several components get further hubs, 16 times as
-many each round, until every member was compared with all members outside its own component.
+components, and only buckets that still hold several components get further hubs, 16, then 4096 and
+so on, until every member was compared with all members outside its own component.
+Texts that share a common passage meet in such buckets though most differ too much. Parity bits of
+their sets, compared inside the join, bound how much two sets differ and keep these pairs from leaving it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ WIDTH = 5
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+#: 64-bit words of parity bits per set.
+PARITY_WORDS = 8
+_PARITY_SHIFT = np.uint64(64 - (64 * PARITY_WORDS).bit_length() + 1)
 #: Per bin, the order in which it looks for a filled bin to borrow from.
 _DONORS = np.array([np.random.default_rng([7, b]).permutation(BINS) for b in range(BINS)])
 
@@ -56,16 +61,27 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether each slot of the hash range holds an odd number of shingles.
+
+    A shingle in one of two sets flips one bit, so the sets differ in as many shingles as bits, or more.
+    """
+    odd = np.bincount((shingles >> _PARITY_SHIFT).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
-        sizes, digests, keys = [], [], []
+        sizes, digests, keys, parity = [], [], [], []
         for shingles in shingle_sets(as_bytes(batch.column("text"))):
             sizes.append(len(shingles))
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             keys.append(band_keys(shingles) if len(shingles) else None)
+            parity.append(parity_bits(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "bands"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+             pa.array(keys, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "digest", "bands", "parity"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -92,23 +108,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     id_type = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>"))
+    signed = stored(docs.mapInArrow(_sign, f"doc_id {id_type}, n_shingles long, digest binary, bands array<long>, parity array<long>"))
     # documents with equal sets count once from here on
     classes = (signed.where("digest is not null").groupBy("digest")
-               .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).where("id is not null"))
+               .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("parity").alias("parity"))
+               .where("id is not null"))
     buckets = stored(classes.select("id", "size", F.explode("bands").alias("key")))
     shared = buckets.groupBy("key").count().where("count > 1").select("key")
-    members = stored(buckets.join(shared, "key").select("key", "id", "size", F.col("id").alias("root")))
+    members = stored(buckets.join(shared, "key").select("id", "key", "size", F.col("id").alias("root")))
     texts = stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
                    .select(F.col("doc_id").alias("id"), "text"))
     roots, hubs = None, 1
     while not members.isEmpty():
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        stars = members.groupBy("key", part.alias("part")).agg(F.min(F.struct("id", "root", "size")).alias("hub")).select("key", "hub")
+        stars = members.groupBy("key", part.alias("part")).agg(F.min(F.struct(*members.drop("key").columns)).alias("hub")).select("key", "hub")
         # sets of too different sizes cannot be similar enough
         pairs = (members.join(stars, "key").where("root <> hub.root")
-                 .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
-                 .select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub")).distinct())
+                 .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")))
+        if hubs > 1:  # and neither can sets that differ in too many shingles
+            apart = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("hub.parity")[k])) for k in range(PARITY_WORDS))
+            pairs = pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("size") + F.col("hub.size")))
+        pairs = pairs.select(F.greatest("id", "hub.id").alias("id"), F.least("id", "hub.id").alias("hub")).distinct()
         found = stored(pairs.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
                        .mapInArrow(lambda b: _confirm(b, percent), f"id {id_type}, hub {id_type}"))
         if not found.isEmpty():
@@ -117,10 +137,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         rest = members.join(stars.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
         if roots is not None:
             rest = (rest.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
-                    .select("key", "id", "size", F.coalesce("root", "id").alias("root")))
+                    .withColumn("root", F.coalesce("root", "id")))
         open_keys = rest.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-        members = stored(rest.join(open_keys, "key"))
-        hubs *= 16
+        rest = rest.join(open_keys, "key")
+        # few buckets stay open after the first round, so only their members carry parity bits
+        members = stored(rest if hubs > 1 else rest.join(classes.select("id", "parity"), "id"))
+        hubs *= 16 * hubs
     owners = classes.select("digest", "id")
     if roots is not None:
         owners = (owners.join(roots.withColumnRenamed("node", "id"), "id", "left")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from parcelpulse.llm.components import components
-from parcelpulse.llm.minhash_dedup import near_duplicates
+from parcelpulse.llm.minhash_dedup import near_duplicates, parity_bits
 
 from .rows import WORDS, documents, sentence
 
@@ -43,6 +45,29 @@ def test_equals_comparing_all_pairs(spark):
     assert all(r.kept == (r.component_id == k) for k, r in found.items())
 
 
+def test_texts_around_a_common_passage(spark):
+    rng = random.Random(5)
+    passage, texts = sentence(rng, 90), []
+    for k in range(80):
+        texts.append(f"{passage} {sentence(rng, 25 + k % 20)}")
+        if k % 8 == 0:
+            texts.append(texts[-1] + " tail")
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == roots(list(range(len(texts))), links)
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    for size in (1, 40, 900, 9000):
+        pool = rng.integers(0, 2**64, 2 * size, dtype=np.uint64)
+        one, other = (np.unique(rng.choice(pool, size)) for _ in range(2))
+        bits = np.bitwise_count(parity_bits(one) ^ parity_bits(other)).sum()
+        assert bits <= len(np.setxor1d(one, other))
+        assert not (parity_bits(one) ^ parity_bits(one)).any()
+
+
 def test_missing_ids_are_kept_and_no_rows_give_none(spark):
     rows = near_duplicates(documents(spark, ["a b", "a b", "c"], [4, None, None])).collect()
     assert len(rows) == 3
