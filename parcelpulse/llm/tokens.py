@@ -6,12 +6,13 @@ import functools
 import os
 import re
 
-import pyarrow as pa
+import numpy as np
 
-#: Distinct chunks whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct chunks whose ids a Python process remembers before it starts afresh, about 200 bytes each.
+REMEMBERED = 1_200_000
+#: New chunks encoded as one text.
+_TOGETHER = 200
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"\s | \s|^ | $")
 
 
 class Encoder:
@@ -26,26 +27,42 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], chunks: set[str], before: str) -> None:
-        new = list(chunks.difference(known))
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(chunks)
-        for k in range(0, len(new), 20_000):
-            some = new[k:k + 20_000]
-            encoded = self._tokenizer.encode_batch_fast([before + c for c in some], add_special_tokens=False)
-            known.update(zip(some, (pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[:4 * len(e.ids)] for e in encoded)))
+        # the byte-level alphabet writes a space as this letter
+        spaced = [i for token, i in self._tokenizer.get_vocab().items() if token.startswith("\u0120")]
+        self._starts_with_space = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
+        self._starts_with_space[spaced] = True
+        #: Ids of a space and the chunk after it; None if further white space at the chunk's edge rules that out.
+        self._known: dict[str, bytes | None] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: set[str]) -> None:
+        new = chunks.difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = chunks
+        plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
+        if len(plain) < len(new):
+            self._known.update(dict.fromkeys(new))
+        groups = [plain[k:k + _TOGETHER] for k in range(0, len(plain), _TOGETHER)]
+        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+            edges = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self._known.update(zip(group, (data[a:b] for a, b in zip(edges, edges[1:])), strict=True))
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text (a null is empty), closed by the id ``end``."""
-        split = [_LONE_SPACE.split(t) if _OTHER_SPACE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        self._learn(self._first, {s[0] for s in split}, "")
-        self._learn(self._later, set().union(*(s[1:] for s in split)), " ")
-        last, get = end.to_bytes(4, "little"), self._later.__getitem__
-        return [self._first[s[0]] + b"".join(map(get, s[1:])) + last for s in split]
+        split = [(t or "").split(" ") for t in texts]
+        firsts = self._ids([s[0] for s in split])
+        self._learn(set().union(*(s[1:] for s in split)))
+        last, get, encoded = end.to_bytes(4, "little"), self._known.__getitem__, []
+        for text, chunks, first in zip(texts, split, firsts):
+            later = list(map(get, chunks[1:]))
+            if None in later or chunks[0][-1:].isspace() or (later and not chunks[0]):
+                first, *later = self._ids([c if not k else " " + c for k, c in enumerate(_LONE_SPACE.split(text))])
+            encoded.append(b"".join([first.tobytes(), *later, last]))
+        return encoded
 
 
 @functools.lru_cache(maxsize=2)
