@@ -67,6 +67,17 @@ def test_no_documents_give_no_codes(spark):
     assert read_token_codes(spark, path).collect() == []
 
 
+def best_fit_count(lengths: list[int], capacity: int) -> int:
+    """Sequences that best fit takes when it places one piece at a time, longest first."""
+    free: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        space = min((f for f in free if f >= length), default=capacity)
+        if space in free:
+            free.remove(space)
+        free.append(space - length)
+    return len(free)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 30)))
 def test_slots_never_overlap_or_overflow(histogram):
@@ -81,8 +92,7 @@ def test_slots_never_overlap_or_overflow(histogram):
             ranks.setdefault(length, []).append(r)
     assert {k: sorted(v) for k, v in ranks.items()} == {k: list(range(n)) for k, n in histogram.items()}
     assert all(taken == set(range(len(taken))) for taken in used.values())
-    total = sum(k * n for k, n in histogram.items())
-    assert len(used) <= 11 / 9 * (total / 64) + 1 + sum(n for k, n in histogram.items() if k > 32)
+    assert len(used) == best_fit_count([k for k, n in histogram.items() for _ in range(n)], 64)
 
 
 def test_pieces_hold_each_document(spark, tokenizer):
