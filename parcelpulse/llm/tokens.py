@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 #: Distinct chunks whose ids a Python process remembers before it starts afresh, about 200 bytes each.
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 #: New chunks encoded as one text.
 _TOGETHER = 200
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -31,20 +31,18 @@ class Encoder:
         spaced = [i for token, i in self._tokenizer.get_vocab().items() if token.startswith("\u0120")]
         self._starts_with_space = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
         self._starts_with_space[spaced] = True
-        #: Ids of a space and the chunk after it; None if further white space at the chunk's edge rules that out.
-        self._known: dict[str, bytes | None] = {}
+        #: Ids of a space and the chunk after it; none if further white space at the chunk's edge rules that out.
+        self._known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: set[str]) -> None:
-        new = chunks.difference(self._known)
+    def _learn(self, new: set[str]) -> None:
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
-            new = chunks
         plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
         if len(plain) < len(new):
-            self._known.update(dict.fromkeys(new))
+            self._known.update(dict.fromkeys(new, b""))
         groups = [plain[k:k + _TOGETHER] for k in range(0, len(plain), _TOGETHER)]
         for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
             edges = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
@@ -54,12 +52,14 @@ class Encoder:
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """The ids of each text (a null is empty), closed by the id ``end``."""
         split = [(t or "").split(" ") for t in texts]
-        firsts = self._ids([s[0] for s in split])
-        self._learn(set().union(*(s[1:] for s in split)))
-        last, get, encoded = end.to_bytes(4, "little"), self._known.__getitem__, []
-        for text, chunks, first in zip(texts, split, firsts):
-            later = list(map(get, chunks[1:]))
-            if None in later or chunks[0][-1:].isspace() or (later and not chunks[0]):
+        begins = [s.pop(0) for s in split]
+        found = [list(map(self._known.get, s)) for s in split]
+        self._learn({c for s, f in zip(split, found) for c, ids in zip(s, f) if ids is None})
+        last, encoded = end.to_bytes(4, "little"), []
+        for text, begin, first, chunks, later in zip(texts, begins, self._ids(begins), split, found):
+            if None in later:
+                later = [self._known[c] if ids is None else ids for c, ids in zip(chunks, later)]
+            if b"" in later or begin[-1:].isspace() or (later and not begin):
                 first, *later = self._ids([c if not k else " " + c for k, c in enumerate(_LONE_SPACE.split(text))])
             encoded.append(b"".join([first.tobytes(), *later, last]))
         return encoded
