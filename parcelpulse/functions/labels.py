@@ -35,6 +35,12 @@ def percent_text(ratio: str | Column, decimals: int = 1) -> Column:
     return F.when(pct.isNotNull(), F.concat(F.format_string(f"%.{decimals}f", pct), F.lit("%")))
 
 
+def thousands_text(x: str | Column, decimals: int = 0) -> Column:
+    """Number rounded half-even with a comma between thousands, e.g. 1234567.5 -> '1,234,568'; NULL stays NULL."""
+    rounded = F.bround(_col(x), decimals)
+    return F.when(rounded.isNotNull(), F.format_string(f"%,.{decimals}f", rounded))
+
+
 def short_number_text(x: str | Column, decimals: int = 2) -> Column:
     """Number rounded half-even and written without trailing zeros; NULL as 'NA'.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
+from parcelpulse.plans import findings
 from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
 from parcelpulse.plans import reports
@@ -365,3 +366,17 @@ def seller_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: orders, revenue, clean delivered and late orders, late rate, mean score."""
     t = _t(spark, data_dir)
     return sellers.seller_delivery_kpis(t.lines, _clean(t), t.reviews)
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where late orders lose their time: approval, handover, carrier or a promise that was too short."""
+    t = _t(spark, data_dir)
+    return dlv.late_delivery_causes(_clean(t), t.lines)
+
+
+def key_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the study's headline numbers, each with its value and readable text; return them."""
+    found = findings.key_findings(
+        late_delivery_share(spark, data_dir), review_stats(spark, data_dir), low_review_chi_square(spark, data_dir),
+        repeat_rate_by_experience(spark, data_dir), avg_cohort_retention(spark, data_dir), top_categories(spark, data_dir))
+    return reports.write_output(found, f"{_report_dir(spark, 'key_findings_report', data_dir)}/key_findings")

@@ -18,17 +18,17 @@ from parcelpulse.functions.stats import chi_square_upper_tail, normal_two_sided_
 def contingency_table(df: DataFrame, row: str, col: str) -> DataFrame:
     """Counts per (row level, column level), including empty cells.
 
-    Rows with a NULL in either variable are left out. The grid of observed
-    levels is formed by exploding the two level sets of the aggregated
-    counts, so no join against the observations is needed.
+    Rows with a NULL in either variable are left out. The observations are
+    counted once; each row level then looks up its count for every column
+    level. Both variables should have few levels, as a test needs anyway.
     """
     counts = (df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
               .groupBy(row, col).agg(F.count(F.lit(1)).alias("n")))
-    levels = counts.agg(F.collect_set(row).alias("_r"), F.collect_set(col).alias("_c"))
-    grid = (levels.select(F.explode("_r").alias(row), "_c")
-            .select(row, F.explode("_c").alias(col)))
-    return (grid.join(counts, [row, col], "left")
-            .select(row, col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    rows = (counts.withColumn("_levels", F.collect_set(col).over(Window.partitionBy()))
+            .groupBy(row).agg(F.first("_levels").alias("_levels"),
+                              F.map_from_entries(F.collect_list(F.struct(col, "n"))).alias("_counts")))
+    return (rows.select(row, "_counts", F.explode("_levels").alias(col))
+            .select(row, col, F.coalesce(F.try_element_at("_counts", F.col(col)), F.lit(0)).cast("bigint").alias("n")))
 
 
 def chi_square_test(table: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpulse.functions.labels import LATE, percent_text
-from parcelpulse.functions.times import month_start
+from parcelpulse.functions.times import coerce_timestamp, month_start
 from parcelpulse.operators.distribution import equal_width_histogram
 from parcelpulse.plans.orders import (
     DELIVERED_AT,
     ESTIMATED_AT,
     PURCHASED_AT,
     delivered_orders,
+    typed_orders,
 )
 
 
@@ -104,3 +105,26 @@ def approx_delay_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[2].cast("int").alias("p99"),
     )
 
+
+def late_delivery_causes(clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mean length of each leg of a delivery, by late label and whether the seller handed over late.
+
+    A handover is late when the carrier got the order after the earliest shipping limit of its lines;
+    it is NULL without a readable time or lines. Lengths are fractional days, negative ones included.
+    """
+    limit = coerce_timestamp("shipping_limit_date", dict(lines.dtypes)["shipping_limit_date"])
+    limits = lines.groupBy("order_id").agg(F.min(limit).alias("_limit"))
+    approved, carrier = "order_approved_at", "order_delivered_carrier_date"
+    timed = typed_orders(clean.select("order_id", "late_delivery", PURCHASED_AT, approved, carrier, DELIVERED_AT, ESTIMATED_AT),
+                         (approved, carrier))
+
+    def mean_days(start: str, end: str) -> Column:
+        return F.avg((F.unix_micros(end) - F.unix_micros(start)) / 86_400_000_000)
+
+    return (timed.join(limits, "order_id", "left")
+            .groupBy("late_delivery", (F.col(carrier) > F.col("_limit")).alias("late_handover"))
+            .agg(F.count("*").alias("orders"),
+                 mean_days(PURCHASED_AT, approved).alias("mean_approval_days"),
+                 mean_days(approved, carrier).alias("mean_handover_days"),
+                 mean_days(carrier, DELIVERED_AT).alias("mean_transit_days"),
+                 mean_days(PURCHASED_AT, ESTIMATED_AT).alias("mean_promised_days")))
