@@ -2,151 +2,232 @@
 
 Two word n-gram models of the same kind are counted over all documents: one on the target documents
 alone, one on everything. They share a vocabulary, the table of word pairs, the smoothing and (after
-scaling) the size, so their losses differ by content only. Words and pairs enter the table by their
-share of the corpus. Shares add up to one, so the table has a fixed greatest size however large the
-corpus is, and can be sent to every executor.
+scaling) the size, so their losses differ by content only. Every word and every pair that occurs is
+counted, so the tables grow with the corpus; they stay in stored files, and documents are scored by
+joining their words and pairs to them.
+
+Frequent entries are also sent to every executor. That spares most of the join and keeps hot keys out
+of it. Shares add up to one, so there are only so many of them, however large the corpus is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelpulse.llm.batches import as_bytes, mixed, stored, text_slices, word_hashes
+from parcelpulse.llm.batches import as_bytes, mixed, numbered, stored, text_slices, word_hashes
 
-#: Least share of all words for a word or a word pair to have an entry: at most 2 million of each.
-LEAST_SHARE = 5e-7
+#: Share of all words from which a word or pair is sent to every executor: at most 2 million of each.
+FREQUENT_SHARE = 5e-7
 #: Weight of the pair estimate against that of the word alone.
 PAIR_WEIGHT = 0.5
-#: The entry that holds the number of all words.
-_ALL_WORDS = 0
+#: Stands in place of the first word where an entry is a word alone.
+_ALONE = 1 << 40
+#: Marks the row of a document that holds its number of words and what frequent entries add.
+_DOCUMENT = _ALONE + 1
 #: Occurrences that a task sums up before it hands them on.
-_HELD_GRAMS = 5_000_000
+_HELD_GRAMS = 3_000_000
+_SIGN = np.uint64(1 << 63)
+_ROOT = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Even entries of all words, and of each word with the one before it; 0 for the first of a text."""
-    double = np.zeros_like(words)
-    double[1:] = mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) & ~np.uint64(1)
-    double[first[:-1][first[:-1] < len(words)]] = 0
-    return mixed(words) & ~np.uint64(1), double
+def _found(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values stand in a sorted array, and where."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool), np.zeros(len(values), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[at] == values, at
 
 
-def _summed(held: list[np.ndarray]) -> pa.RecordBatch:
-    """Occurrences per entry; the lowest bit of each occurrence marks the target documents."""
-    grams = np.sort(np.concatenate(held))
-    target = (grams & np.uint64(1)).astype(np.int64)
-    grams = grams & ~np.uint64(1)
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(grams[starts].view(np.int64)), pa.array(np.diff(np.append(starts, len(grams)))),
-         pa.array(np.add.reduceat(target, starts))], names=["gram", "n", "n_target"])
+def _codes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """A frequent word's place in the sorted list of them, and a negative hash for any other word."""
+    own = (words | _SIGN).view(np.int64)
+    known, at = _found(own, frequent)
+    return np.where(known, at, own)
+
+
+def _pairs(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where in the texts a word has another before it."""
+    inner = np.ones(len(codes), dtype=bool)
+    inner[first[:-1][first[:-1] < len(codes)]] = False
+    return np.flatnonzero(inner)
 
 
-def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values stand in a sorted array."""
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), dtype=bool)
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts equal keys together, and where each run of them starts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
 
 
-def _count(batches: Iterator[pa.RecordBatch], vocabulary=None) -> Iterator[pa.RecordBatch]:
-    """Count the words, or with a vocabulary the pairs of its words."""
-    held, size, seen = [], 0, np.zeros(2, dtype=np.int64)
+def _summed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Occurrences per entry, in all documents and in the target ones."""
+    before, word, target = (np.concatenate(c) for c in zip(*held))
+    order, starts = _runs(mixed(before.view(np.uint64) * _ROOT + word.view(np.uint64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(before[order[starts]]), pa.array(word[order[starts]]), pa.array(np.diff(np.append(starts, len(order)))),
+         pa.array(np.add.reduceat(target[order].astype(np.int64), starts))], names=["first", "second", "n", "n_target"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], frequent: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Count the words, or with the frequent words known the pairs."""
+    held, size = [], 0
     for batch in text_slices(batches, "text"):
         words, first = word_hashes(as_bytes(batch.column("text")))
-        chosen = np.array(batch.column("is_target").fill_null(False).to_pylist(), dtype=np.uint64)
-        mark = np.repeat(chosen, np.diff(first))
-        single, double = _grams(words, first)
-        seen += len(words), int(mark.sum())
-        if vocabulary is None:
-            held.append(single | mark)
+        target = np.repeat(np.array(batch.column("is_target").fill_null(False).to_pylist(), dtype=bool), np.diff(first))
+        if frequent is None:
+            held.append((np.full(len(words), _ALONE), _codes(words, np.empty(0, np.int64)), target))
         else:
-            known = _is_among(single, vocabulary.value)
-            pairs = known & np.append(False, known[:-1])[:len(known)] & (double != 0)
-            held.append(double[pairs] | mark[pairs])
-        size += len(held[-1])
+            codes = _codes(words, frequent.value)
+            at = _pairs(codes, first)
+            held.append((codes[at - 1], codes[at], target[at]))
+        size += len(held[-1][0])
         if size >= _HELD_GRAMS:
             yield _summed(held)
             held, size = [], 0
     if size:
         yield _summed(held)
-    if vocabulary is None:
-        yield pa.RecordBatch.from_arrays([pa.array([_ALL_WORDS]), *(pa.array([n]) for n in seen)], names=["gram", "n", "n_target"])
 
 
+@dataclass
 class PairedModels:
-    """The two models over one sorted table of entries."""
-
-    def __init__(self, grams: np.ndarray, n: np.ndarray, n_target: np.ndarray):
-        order = np.argsort(grams)
-        self.grams = grams[order]
-        self.total = np.array([n_target[order][0], n[order][0]], dtype=np.float64)
-        self.counts = np.stack([n_target[order], n[order]]).astype(np.float32)
-        self.counts[:, 0] = 0
-        #: Brings the whole corpus to the size of the target documents.
-        self.scale = np.array([1.0, self.total[0] / max(self.total[1], 1.0)])
-
-    def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        """Scaled counts of entries in both models, 0 for those without one."""
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, self.counts[:, at] * self.scale[:, None], 0.0)
-
-    def losses(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Loss per word in nats, for the target model and the corpus model."""
-        single, double = _grams(words, first)
-        n = self._look_up(single)
-        alone = (n + 1) / (self.total[0] + len(self.grams))
-        before = np.concatenate([np.zeros((2, 1)), n[:, :-1]], axis=1)
-        pair = self._look_up(double) / np.maximum(before, 1e-9)
-        return -np.log((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(pair, 1.0))
-
-
-def fit_models(docs: DataFrame) -> PairedModels:
-    """Count the words and word pairs of all documents; ``is_target`` (null: false) marks the target ones.
+    """The two models. An entry's gain is what it takes off the loss of a word never seen, in either model."""
 
-    A pair cannot be more frequent than its words, so only pairs of words in the vocabulary are counted.
-    """
-    docs = docs.select("text", F.col("is_target").cast("boolean").alias("is_target"))
+    #: Loss of a word never seen.
+    unseen: float
+    #: Hashes of the frequent words, sorted, and their gains per model.
+    words: np.ndarray
+    word_gains: np.ndarray
+    #: Frequent pairs, sorted, and their gains per model.
+    pairs: np.ndarray
+    pair_gains: np.ndarray
+    #: Gains of all other entries: first, second, target_gain and corpus_gain.
+    others: DataFrame | None
 
-    def counted(vocabulary=None) -> DataFrame:
-        return (docs.mapInArrow(lambda b: _count(b, vocabulary), "gram long, n long, n_target long")
-                .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).where(f"n > 1 or gram = {_ALL_WORDS}"))
 
-    words = stored(counted())
-    total = words.where(f"gram = {_ALL_WORDS}").agg(F.sum("n")).first()[0] or 0
-    frequent = (F.col("n") >= LEAST_SHARE * total) | (F.col("gram") == _ALL_WORDS)
-    known = [words.where(frequent).toArrow()]
-    if not known[0].num_rows:
-        return PairedModels(np.zeros(1, np.uint64), np.zeros(1), np.zeros(1))
-    vocabulary = docs.sparkSession.sparkContext.broadcast(np.sort(known[0].column("gram").to_numpy().view(np.uint64)))
-    known.append(counted(vocabulary).where(frequent).toArrow())
-    grams, n, n_target = (pa.concat_tables(known).column(c).to_numpy() for c in ("gram", "n", "n_target"))
-    return PairedModels(grams.view(np.uint64), n, n_target)
+def _packed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a pair of frequent words."""
+    return before << 31 | word
 
 
-def _score(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.RecordBatch]:
+def fit_models(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> PairedModels:
+    """Count the words and word pairs of all documents; ``is_target`` (null: false) marks the target ones.
+
+    ``frequent_share`` only decides which entries are sent to every executor, never a result.
+    """
+    spark = docs.sparkSession
+    docs = docs.select("text", F.col("is_target").cast("boolean").alias("is_target"))
+
+    def counted(frequent: Broadcast | None = None) -> DataFrame:
+        return stored(docs.mapInArrow(lambda b: _count(b, frequent), "first long, second long, n long, n_target long")
+                      .groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+    words = counted()
+    sums = words.agg(F.count("*").alias("entries"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
+    if not sums["entries"]:
+        none = np.empty(0, np.int64)
+        return PairedModels(0.0, none, np.empty((2, 0)), none, np.empty((2, 0)), None)
+    #: brings the whole corpus to the size of the target documents
+    scales = {"n_target": 1.0, "n": sums["n_target"] / sums["n"]}
+    size = sums["n_target"] + sums["entries"] + 1
+    least = frequent_share * sums["n"]
+
+    top = words.where(F.col("n") >= least).select("second", "n", "n_target").toArrow().sort_by("second")
+    hashes = top.column("second").to_numpy()
+    coded = stored(spark.createDataFrame(
+        pa.table({"code": pa.array(np.arange(len(hashes))), "n": top.column("n"), "n_target": top.column("n_target")}),
+        "code long, n long, n_target long"))
+    rare = words.where(F.col("n") < least)
+    pairs = counted(spark.sparkContext.broadcast(hashes))
+
+    def with_counts(found: DataFrame, side: str) -> DataFrame:
+        """Add how often the word on one side of each pair occurs."""
+        def named(table: DataFrame, code: str) -> DataFrame:
+            return table.select(F.col(code).alias(side), F.col("n").alias(f"{side}_n"), F.col("n_target").alias(f"{side}_n_target"))
+        return (found.where(F.col(side) >= 0).join(F.broadcast(named(coded, "code")), side)
+                .unionByName(found.where(F.col(side) < 0).join(named(rare, "second"), side)))
+
+    def gains(table: DataFrame, gain: Callable[[str, float], Column]) -> DataFrame:
+        return table.select("first", "second", *(gain(n, scales[n]).cast("float").alias(name)
+                                                 for n, name in (("n_target", "target_gain"), ("n", "corpus_gain"))))
+
+    def pair_gain(n: str, scale: float) -> Column:
+        share = F.when(F.col(f"first_{n}") > 0, F.least(F.col(n) / F.col(f"first_{n}"), F.lit(1.0))).otherwise(0.0)
+        return F.log1p(share * PAIR_WEIGHT / (1 - PAIR_WEIGHT) * size / (F.col(f"second_{n}") * scale + 1))
+
+    def gains_of_pairs(some: DataFrame) -> DataFrame:
+        return gains(with_counts(with_counts(some, "first"), "second"), pair_gain)
+
+    # the words of a frequent pair are frequent too
+    often = gains_of_pairs(pairs.where((F.col("n") >= least) & (F.col("first") >= 0) & (F.col("second") >= 0))).toArrow()
+    keys = _packed(often.column("first").to_numpy(), often.column("second").to_numpy())
+    order = np.argsort(keys)
+    others = gains_of_pairs(pairs.where(F.col("n") < least)).unionByName(
+        gains(rare, lambda n, scale: F.log1p(F.col(n) * scale)))
+    return PairedModels(
+        float(np.log(size / (1 - PAIR_WEIGHT))), hashes,
+        np.stack([np.log1p(top.column(n).to_numpy() * scale) for n, scale in scales.items()]).astype(np.float32),
+        keys[order], np.stack([often.column(c).to_numpy()[order] for c in ("target_gain", "corpus_gain")]), others)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per document a row with its number of words and the gains of frequent entries, and a row for each other entry."""
+    hashes, word_gains, pairs, pair_gains = frequent.value
     for batch in text_slices(batches, "text"):
         words, first = word_hashes(as_bytes(batch.column("text")))
-        sizes = np.diff(first)
-        sums = np.concatenate([np.zeros((2, 1)), np.cumsum(models.value.losses(words, first), axis=1)], axis=1) if len(words) else np.zeros((2, 1))
-        means = (sums[:, first[1:]] - sums[:, first[:-1]]) / np.maximum(sizes, 1)
+        rows = batch.column("row").to_numpy()
+        codes = _codes(words, hashes)
+        doc = np.repeat(np.arange(len(rows)), np.diff(first))
+        known = np.flatnonzero(codes >= 0)
+        at = _pairs(codes, first)
+        both = (codes[at] >= 0) & (codes[at - 1] >= 0)
+        often, place = _found(np.where(both, _packed(codes[at - 1], codes[at]), -1), pairs)
+        sums = [np.bincount(doc[known], w[codes[known]], len(rows)) + np.bincount(doc[at[often]], p[place[often]], len(rows))
+                for w, p in zip(word_gains, pair_gains)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes.astype(np.int64)), *(pa.array(m, mask=sizes == 0) for m in (*means, means[0] - means[1]))],
-            names=["doc_id", "n_words", "target_loss", "corpus_loss", "difference"])
+            [pa.array(rows), pa.array(np.full(len(rows), _DOCUMENT)), pa.array(rows), pa.array(np.diff(first).astype(np.int64)),
+             *(pa.array(x.astype(np.float64)) for x in sums)], names=["row", "first", "second", "times", "target", "corpus"])
+        alone, at = np.flatnonzero(codes < 0), at[~often]
+        if len(alone) + len(at):
+            before, word = np.concatenate([np.full(len(alone), _ALONE), codes[at - 1]]), codes[np.concatenate([alone, at])]
+            owner = doc[np.concatenate([alone, at])]
+            order, starts = _runs(mixed(mixed(before.view(np.uint64) * _ROOT + word.view(np.uint64)) + owner.astype(np.uint64)))
+            one = order[starts]
+            none = pa.nulls(len(one), pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[owner[one]]), pa.array(before[one]), pa.array(word[one]), pa.array(np.diff(np.append(starts, len(order)))),
+                 none, none], names=["row", "first", "second", "times", "target", "corpus"])
 
 
 def score_documents(docs: DataFrame, models: PairedModels) -> DataFrame:
     """Score each document by its mean loss per word in both models.
 
-    Takes doc_id and text; returns doc_id, n_words, target_loss, corpus_loss (nats per word) and difference
-    (target less corpus: the lower, the more the text is like the target). Case of A-Z does not count. A document
-    without words (null and empty texts too) has null losses, an empty table gives no rows, repeated and
-    missing ids keep a row each, and further columns are ignored.
+    Takes doc_id and text, read from stored files; returns doc_id, n_words, target_loss, corpus_loss (nats per
+    word) and difference (target less corpus: the lower, the more the text is like the target). Case of A-Z does
+    not count. A document without words (null and empty texts too) has null losses, an empty table gives no rows,
+    repeated and missing ids keep a row each, and further columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda b: _score(b, shared),
-        f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, target_loss double, corpus_loss double, difference double")
+    docs = numbered(docs.select("doc_id", "text"))
+    shared = docs.sparkSession.sparkContext.broadcast((models.words, models.word_gains, models.pairs, models.pair_gains))
+    entries = docs.select("row", "text").mapInArrow(
+        lambda b: _look_up(b, shared), "row long, first long, second long, times long, target double, corpus double")
+    if models.others is None:
+        entries = entries.withColumns({"target_gain": F.lit(0.0), "corpus_gain": F.lit(0.0)})
+    else:
+        entries = entries.join(models.others, ["first", "second"], "left")
+
+    def gained(model: str) -> Column:
+        return F.sum(F.coalesce(model, F.col("times") * F.col(f"{model}_gain"), F.lit(0.0)))
+
+    sums = entries.groupBy("row").agg(F.sum(F.when(F.col("first") == _DOCUMENT, F.col("times"))).alias("n_words"),
+                                      gained("target").alias("target"), gained("corpus").alias("corpus"))
+    some = F.col("n_words") > 0
+    return (docs.select("row", "doc_id").join(sums, "row")
+            .select("doc_id", "n_words", *(F.when(some, models.unseen - F.col(m) / F.col("n_words")).alias(f"{m}_loss") for m in ("target", "corpus")))
+            .withColumn("difference", F.col("target_loss") - F.col("corpus_loss")))

@@ -24,23 +24,26 @@ def expected_losses(text: str) -> list[float]:
         for entry in [*words, *zip(words[:-1], words[1:])]:
             tables[1][entry] += 1
             tables[0][entry] += k in TARGET
-    known = {e for e, n in tables[1].items() if n > 1}
+    vocabulary = {e for e in tables[1] if isinstance(e, str)}
     sizes = [sum(len(w) for k, w in enumerate(split) if k in TARGET), sum(map(len, split))]
     for table, size in zip(tables, sizes):
         scale = sizes[0] / size
-        n = {e: table[e] * scale for e in known}
+        n = {e: c * scale for e, c in table.items()}
         words, loss = text.lower().split(), 0.0
         for before, word in zip([None, *words], words):
-            alone = (n.get(word, 0) + 1) / (sizes[0] + len(known) + 1)
+            alone = (n.get(word, 0) + 1) / (sizes[0] + len(vocabulary) + 1)
             pair = n.get((before, word), 0) / max(n.get(before, 0), 1e-9)
             loss -= math.log((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * min(pair, 1))
         losses.append(loss / len(words))
     return losses
 
 
-def test_losses_equal_counting_by_hand(spark):
+@pytest.mark.parametrize("frequent_share", [0, 0.2, 2])
+def test_losses_equal_counting_by_hand(spark, frequent_share):
+    """The same losses whether all entries, some or none are sent to every executor."""
     docs = documents(spark, TEXTS)
-    found = {r.doc_id: r for r in score_documents(docs, fit_models(docs.withColumn("is_target", F.col("doc_id").isin(TARGET)))).collect()}
+    models = fit_models(docs.withColumn("is_target", F.col("doc_id").isin(TARGET)), frequent_share)
+    found = {r.doc_id: r for r in score_documents(docs, models).collect()}
     for k, text in enumerate(TEXTS):
         if text:
             target, corpus = expected_losses(text)
@@ -51,6 +54,13 @@ def test_losses_equal_counting_by_hand(spark):
             assert (found[k].n_words, found[k].target_loss, found[k].difference) == (0, None, None)
 
 
+def test_rare_words_count_however_large_the_corpus_is(spark):
+    filler = " ".join(["common words fill most texts"] * 250_000)
+    docs = documents(spark, ["rare mark", filler, filler, filler, filler, "rare mark", "other thing", "other thing"])
+    found = {r.doc_id: r.difference for r in score_documents(docs, fit_models(docs.withColumn("is_target", F.col("doc_id") == 0))).collect()}
+    assert found[5] < found[6] - 0.5
+
+
 def test_no_target_and_no_rows(spark):
     docs = documents(spark, ["a b a b"])
     models = fit_models(docs.withColumn("is_target", F.lit(None).cast("boolean")))
