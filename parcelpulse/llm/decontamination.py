@@ -1,6 +1,7 @@
 """Documents that quote benchmark items, found by SimHash over item-sized windows.
 
-A window has as many words as an item. Its 64-bit SimHash sums one vector of signs per word, so a
+A window has as many words as an item; a document shorter than the item is one window as a whole, if
+its length still allows the wanted similarity. A window's 64-bit SimHash sums one vector of signs per word, so a
 changed word turns only a few bits. The fingerprint is cut into blocks. If two fingerprints differ in
 at most RADIUS bits, some block differs in at most RADIUS // BLOCKS of them. Items are indexed under
 every value that near to each of their blocks, so an equality join finds all pairs within the radius.
@@ -30,6 +31,8 @@ BLOCKS, BLOCK_BITS = 8, 8
 RADIUS = 23
 #: Masks that turn up to RADIUS // BLOCKS bits of a block.
 _NEAR = [sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
+#: Columns of a window; ``n_words`` is the length of the items it is compared with, ``length`` its own.
+_WINDOW = ["row", "at", "n_words", "length", "print", "shingles"]
 #: Items whose index, about 300 narrow rows each, is sent to every executor; beyond it the join is shuffled.
 SMALL_BENCHMARK = 5_000
 
@@ -77,9 +80,36 @@ def _windows(batches: Iterator[pa.RecordBatch], bitmap, sizes: list[int], percen
                 own = shingles[some[:, None] + np.arange(inside)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").take(pa.array(doc[some])), pa.array(some - first[doc[some]], pa.int64()),
-                     pa.array(np.full(len(some), size, np.int32)), pa.array(_fingerprints(words[some[:, None] + np.arange(size)])),
+                     pa.array(np.full(len(some), size, np.int32)), pa.array(np.full(len(some), size, np.int32)),
+                     pa.array(_fingerprints(words[some[:, None] + np.arange(size)])),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, own.size + 1, inside), pa.int32()), pa.array(own.ravel()))],
-                    names=["row", "at", "n_words", "print", "shingles"])
+                    names=_WINDOW)
+        yield from _short_documents(batch.column("row"), words, first, known, sizes, percent)
+
+
+def _short_documents(rows: pa.Array, words: np.ndarray, first: np.ndarray, known: np.ndarray, sizes: list[int],
+                     percent: int) -> Iterator[pa.RecordBatch]:
+    """Whole documents as windows, once for each greater item length at which they can be similar enough."""
+    lengths = np.diff(first)
+    # fewer words make a shingle of another width, which no longer item has
+    long_enough = np.flatnonzero((lengths >= WIDTH) & (lengths < max(sizes, default=0)))
+    if not len(long_enough):
+        return
+    shingles = shingle_hashes(words, WIDTH)
+    count = np.concatenate([[0], np.cumsum(known[shingles >> np.uint64(64 - BITMAP_BITS)], dtype=np.int64)])
+    begin, own = first[long_enough], lengths[long_enough] - WIDTH + 1
+    hits = count[begin + own] - count[begin]
+    good = hits > 0
+    for doc, a, n, shared in zip(long_enough[good], begin[good], own[good], hits[good]):
+        # as many shingles as are shared at a similarity of p percent: p (n + m) / (100 + p)
+        fitting = [s for s in sizes if s > lengths[doc] and 100 * n >= percent * (s - WIDTH + 1)
+                   and (100 + percent) * shared >= percent * (n + s - WIDTH + 1)]
+        if fitting:
+            k = len(fitting)
+            yield pa.RecordBatch.from_arrays(
+                [rows.take(pa.array([doc] * k)), pa.array([0] * k, pa.int64()), pa.array(fitting, pa.int32()),
+                 pa.array([lengths[doc]] * k, pa.int32()), pa.array(np.repeat(_fingerprints(words[None, a:a + lengths[doc]]), k)),
+                 pa.array([shingles[a:a + n].view(np.int64)] * k, pa.list_(pa.int64()))], names=_WINDOW)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +119,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right in zip(batch.column("shingles").to_pylist(), batch.column("item_shingles").to_pylist()):
             both = (Counter(left) & Counter(right)).total()
             shares.append(both / (len(left) + len(right) - both))
-        yield batch.select(["row", "item", "at", "n_words"]).append_column("similarity", pa.array(shares, pa.float64()))
+        yield batch.select(["row", "item", "at", "length"]).append_column("similarity", pa.array(shares, pa.float64()))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFrame:
@@ -97,7 +127,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) ->
 
     Takes doc_id and text, and item_id and text, both read from stored files. Returns one row per document
     and item whose best window reaches ``percent`` similarity: doc_id, item_id, similarity (0 to 1), first_word
-    and n_words of that window (the first of equals). Case of A-Z does not count. Null and empty texts and items
+    and n_words of that window (the first of equals). A document shorter than an item is compared whole. Case of A-Z does not count. Null and empty texts and items
     match nothing; items under five words are compared as one shingle. Rows with equal or missing ids are
     told apart and each keep their rows; further columns are ignored.
     """
@@ -110,7 +140,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) ->
     sizes = sorted(r["n_words"] for r in items.select("n_words").distinct().collect())
     bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(bits, bitorder="little").tobytes())
     windows = stored(docs.select("row", "text").mapInArrow(
-        lambda b: _windows(b, bitmap, sizes, percent), "row long, at long, n_words int, print long, shingles array<long>"))
+        lambda b: _windows(b, bitmap, sizes, percent), "row long, at long, n_words int, length int, print long, shingles array<long>"))
 
     def blocks(print_: str) -> Column:
         return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(print_, k * BLOCK_BITS).bitwiseAND(255).alias("value"))
@@ -126,9 +156,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 75) ->
             .select("row", "at", "n_words", "item").distinct())
     texts = items.select("item", "item_shingles")
     found = (near.join(windows.drop("print"), ["row", "at", "n_words"]).join(F.broadcast(texts) if small else texts, "item")
-             .select("row", "item", "at", "n_words", "shingles", "item_shingles")
-             .mapInArrow(_compare, "row long, item long, at long, n_words int, similarity double")
+             .select("row", "item", "at", "length", "shingles", "item_shingles")
+             .mapInArrow(_compare, "row long, item long, at long, length int, similarity double")
              .where(F.col("similarity") * 100 >= percent)
-             .groupBy("row", "item").agg(F.max(F.struct("similarity", (-F.col("at")).alias("back"), "n_words")).alias("best")))
+             .groupBy("row", "item").agg(F.max(F.struct("similarity", (-F.col("at")).alias("back"), F.col("length").alias("n_words"))).alias("best")))
     return (found.join(docs.select("row", "doc_id"), "row").join(benchmark.select(F.col("row").alias("item"), "item_id"), "item")
             .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"), "best.n_words"))

@@ -18,7 +18,8 @@ def grams(words: list[str]) -> Counter:
 def best(text: str | None, item: str | None) -> float:
     words, own = (text or "").lower().split(), (item or "").lower().split()
     found = [0.0]
-    for k in range(len(words) - len(own) + 1 if own else 0):
+    # a text shorter than the item is one window
+    for k in range(max(1, len(words) - len(own) + 1) if own and words else 0):
         a, b = grams(words[k:k + len(own)]), grams(own)
         found.append((a & b).total() / (a | b).total())
     return max(found)
@@ -33,11 +34,15 @@ def test_equals_comparing_all_windows(spark):
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(len(words))] = rng.choice(WORDS)
         texts.append(f"{sentence(rng, rng.randint(0, 30))} {' '.join(words)} {sentence(rng, rng.randint(0, 30))}")
+    for item in items[3:]:
+        words = (item or "").split()
+        texts += [" ".join(words[:-1]), " ".join(words[2:]), " ".join(words[:len(words) * 3 // 4]), " ".join(words[:4])]
     benchmark = stored(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(documents(spark, texts), benchmark).collect()}
     expected = {(d, i): s for d, t in enumerate(texts) for i, b in enumerate(items) if (s := best(t, b)) >= 0.75}
     assert {k: round(v, 6) for k, v in found.items()} == {k: round(v, 6) for k, v in expected.items()}
     assert len(expected) > 20
+    assert sum(d >= 64 for d, _ in expected) > 12
 
 
 def test_empty_tables(spark):
