@@ -1,7 +1,8 @@
 """Documents to training sequences, in five stages that each work on what the one before kept.
 
-A stage takes the session, its documents and the data folder, and returns a DataFrame. Each result is
-written before the next stage reads it, so a lost executor costs one stage at most.
+A stage takes the session, its documents (read from stored files) and the data folder, and returns a DataFrame.
+Each result is written before the next stage reads it, so a lost executor costs one stage at most. Ids may repeat
+or be missing: stages number the stored rows and decide on each row by its number.
 """
 
 from __future__ import annotations
@@ -18,6 +19,12 @@ from parcelpulse.llm.suffix_dedup import remove_repeats
 from parcelpulse.session import fresh_subdir
 
 
+def _with_numbers(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a number per stored row in ``_row``, and their texts with that number as id."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return rows, rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules or their host's verdict reject."""
     whole = docs.select("text", "source", F.struct(*docs.columns).alias("document"))
@@ -25,27 +32,34 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies; of equal ids the first row's."""
+    rows, texts = _with_numbers(docs)
+    groups = stored(near_duplicates(texts).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
+    several = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group")
+               .agg(F.count("*").alias("n"), F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row")).alias("first"))
+               .where("n > 1").select("group", F.col("first._row").alias("first")))
+    gone = groups.join(several, "group").where("_row <> first").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take long repeated passages out of the texts; documents of which no word is left go."""
-    cut = remove_repeats(docs).where("size(spans) > 0").select("doc_id", F.col("kept").alias("_kept"))
+    rows, texts = _with_numbers(docs)
+    cut = remove_repeats(texts).where("size(spans) > 0").select(F.col("doc_id").alias("_row"), F.col("kept").alias("_kept"))
     # a cut inside a character leaves bytes of it that are no text
     text = (F.when(F.is_valid_utf8("_kept"), F.col("_kept").cast("string"))
             .otherwise(F.replace(F.make_valid_utf8("_kept"), F.lit("\ufffd"), F.lit(""))))
     whole = F.col("_kept").isNull()
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.when(whole, F.col("text")).otherwise(text))
+    joined = rows.join(cut, "_row", "left").withColumn("text", F.when(whole, F.col("text")).otherwise(text))
     return (joined.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
             .where(whole | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows, texts = _with_numbers(docs)
+    leaks = benchmark_leaks(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
