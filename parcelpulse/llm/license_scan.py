@@ -3,7 +3,8 @@
 A passage of a file is a run of lines written mostly in words of the licence templates. Passages and
 templates become sparse TF-IDF vectors, weighted by how many files of the whole collection use a word,
 and are compared by cosine. A file without a notice of its own takes the licence of the nearest directory
-above it that has a licence file, found by joining directories on their paths.
+above it that has a licence file, found by joining directories on their paths. Terms that no template fits
+are reported as unknown, so that nobody takes the file for one under the licence above it.
 """
 
 from __future__ import annotations
@@ -18,11 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import numbered, stored, text_slices
-from parcelpulse.llm.license_templates import TEMPLATES
+from parcelpulse.llm.license_templates import RESERVED, TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Names of files that speak for their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice|unlicense)([._-].*)?$"
+#: What a licence is called that no template fits.
+UNKNOWN = "unknown"
+#: Wording by which a file states terms of its own.
+STATES_TERMS = (r"(?i)\b(licen[cs]ed\s+(to\s+\S+\s+)?under|(released|distributed|available)\s+under\s+(the|an?)\s+(\S+\s+){0,6}licen[cs]e"
+                r"|all\s+rights\s+(are\s+)?reserved|spdx-license-identifier|permission\s+is\s+(hereby\s+)?granted"
+                r"|governed\s+by\s+(the|an?)\s+(\S+\s+){0,6}licen[cs]e)")
 #: Templates, at most; they are sent to every executor.
 MOST_TEMPLATES = 5_000
 
@@ -86,9 +93,10 @@ class TemplateIndex:
         return float(cosines[k]), self.names[k]
 
 
-def _match(batches: Iterator[pa.RecordBatch], index: TemplateIndex) -> Iterator[pa.RecordBatch]:
+def _match(batches: Iterator[pa.RecordBatch], index: TemplateIndex, least: float) -> Iterator[pa.RecordBatch]:
+    """The closest template of each file; reserved rights, which many licences open with, come after any licence."""
     for batch in batches:
-        best = [max((index.best(p) for p in found), key=lambda x: x[0]) for found in batch.column("passages").to_pylist()]
+        best = [max((index.best(p) for p in found), key=lambda x: (x[0] >= least and x[1] != RESERVED, x[0])) for found in batch.column("passages").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([b[1] for b in best], pa.string()),
                                           pa.array([b[0] for b in best], pa.float64())], names=["row", "license", "similarity"])
 
@@ -98,7 +106,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     Takes path (parts divided by /) and text, read from stored files. Adds license, similarity (cosine of the
     passage that told, ``least`` or more) and declared_in, the path of the file that holds it: the file itself, or
-    the licence file of the nearest directory above. All three are null where nothing was found. Of equally similar
+    the licence file of the nearest directory above. All three are null where nothing was found. A file that states
+    terms no template fits, and a licence file with any such text, has the licence ``unknown`` without a similarity,
+    which files below a licence file inherit too. Of equally similar
     licence files in a directory the first path counts. Null and empty texts hold no notice, a file without a path
     inherits nothing, repeated rows are judged one by one, an empty table gives no rows, all further columns stay, and
     input columns with the names of the added ones are replaced.
@@ -113,12 +123,16 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     files_with = {r["term"]: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
     index = TemplateIndex(templates, files_with, found.count())
     own = (found.where("size(passages) > 0").select("row", "passages")
-           .mapInArrow(lambda b: _match(b, index), "row long, license string, similarity double").where(F.col("similarity") >= least))
+           .mapInArrow(lambda b: _match(b, index, least), "row long, license string, similarity double").where(F.col("similarity") >= least))
     directory = F.when(F.contains("path", F.lit("/")), F.regexp_extract("path", "^(.*)/", 1)).when(F.col("path").isNotNull(), "")
-    declared = stored(files.drop("text").join(own, "row", "left").withColumn("_directory", directory))
-    speaking = (declared.where(F.col("license").isNotNull() & F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE))
+    speaks = F.coalesce(F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE), F.lit(False))
+    states = F.col("text").rlike(STATES_TERMS) | (speaks & F.col("text").rlike(r"\S"))
+    declared = stored(files.withColumn("_states", states).drop("text").join(own, "row", "left")
+                      .withColumn("license", F.coalesce("license", F.when(F.col("_states"), UNKNOWN)))
+                      .drop("_states").withColumn("_directory", directory))
+    speaking = (declared.where(F.col("license").isNotNull() & speaks)
                 .groupBy(F.col("_directory").alias("_above"))
-                .agg(F.min(F.struct((-F.col("similarity")).alias("order"), "path", "license", "similarity")).alias("_from")))
+                .agg(F.min(F.struct((-F.coalesce("similarity", F.lit(0.0))).alias("order"), "path", "license", "similarity")).alias("_from")))
     # each directory looks up once, however many files it holds
     parts = F.split("_directory", "/")
     above = (declared.where("license is null and _directory is not null").select("_directory").distinct()
