@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpulse.session import fresh_subdir
@@ -33,13 +34,24 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a number per row that tells apart rows with equal or missing ids.
+def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
+    """Add a number per row that tells apart rows with equal or missing ids.
 
-    It follows the position in the scan, so ``docs`` must come from stored files, which
-    give a repeated task the same rows again.
+    It is made of the row's file and its place in that file, so ``docs`` must be read from stored files.
+    Every scan gives a row the same number again, however Spark deals the files to tasks; results that
+    were stored under a number can therefore be joined to a later scan.
     """
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    bits = (docs.agg(F.max(place)).first()[0] or 0).bit_length()
+    files = docs.select(path.alias("path")).distinct()
+
+    def code(file: Column, seed: int) -> Column:
+        return F.shiftleft(F.shiftrightunsigned(F.xxhash64(file, F.lit(seed)), bits + 1), bits)
+
+    for seed in itertools.count():
+        found = files.agg(F.count("path"), F.count_distinct(code(F.col("path"), seed))).first()
+        if found[0] == found[1]:  # no two files share a code
+            return docs.withColumn(name, code(path, seed).bitwiseOR(place))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -115,9 +115,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     """
     if not 0 < len(templates) <= MOST_TEMPLATES:
         raise ValueError(f"between 1 and {MOST_TEMPLATES} templates can be used")
-    files = numbered(files.drop("license", "similarity", "declared_in", "row"))
+    files = numbered(files.drop("license", "similarity", "declared_in"), "_file")
     known = {w for _, text in templates for w in words_of(text)}
-    found = stored(files.select("row", "text").mapInArrow(
+    found = stored(files.select(F.col("_file").alias("row"), "text").mapInArrow(
         lambda b: _find_passages(b, known), "row long, passages array<array<string>>, terms array<string>"))
     # one row per word of the templates
     files_with = {r["term"]: r["count"] for r in found.select(F.explode("terms").alias("term")).groupBy("term").count().collect()}
@@ -127,7 +127,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     directory = F.when(F.contains("path", F.lit("/")), F.regexp_extract("path", "^(.*)/", 1)).when(F.col("path").isNotNull(), "")
     speaks = F.coalesce(F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE), F.lit(False))
     states = F.col("text").rlike(STATES_TERMS) | (speaks & F.col("text").rlike(r"\S"))
-    declared = stored(files.withColumn("_states", states).drop("text").join(own, "row", "left")
+    declared = stored(files.withColumn("_states", states).drop("text").join(own.withColumnRenamed("row", "_file"), "_file", "left")
                       .withColumn("license", F.coalesce("license", F.when(F.col("_states"), UNKNOWN)))
                       .drop("_states").withColumn("_directory", directory))
     speaking = (declared.where(F.col("license").isNotNull() & speaks)
@@ -143,4 +143,4 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     return (declared.join(above, "_directory", "left")
             .withColumn("declared_in", F.when(told, F.col("path")).otherwise(F.col("_from.path")))
             .withColumn("similarity", F.when(told, F.col("similarity")).otherwise(F.col("_from.similarity")))
-            .withColumn("license", F.coalesce("license", "_from.license")).drop("_directory", "_from", "row"))
+            .withColumn("license", F.coalesce("license", "_from.license")).drop("_directory", "_from", "_file"))

@@ -229,8 +229,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 20_000)
 
     def around(keys: DataFrame) -> DataFrame:
         """Each document that has anchors among the keys, with these anchors."""
-        anchors = (found.join(keys.select("key"), "key").select("row", F.struct("key", "at", "low", "high").alias("anchor"))
-                   .groupBy("row").agg(F.collect_list("anchor").alias("anchors")))
+        # once stored their size is known, and few anchors are sent to the texts instead of being shuffled with them
+        anchors = stored(found.join(keys.select("key"), "key").select("row", F.struct("key", "at", "low", "high").alias("anchor"))
+                         .groupBy("row").agg(F.collect_list("anchor").alias("anchors")))
         return docs.join(anchors, "row")
 
     segments = around(repeated.where(F.col("count") <= max_group)).mapInArrow(
@@ -243,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 20_000)
         twice = windows.groupBy("digest").count().where("count > 1")
         ranges = ranges.unionByName(windows.join(twice, "digest").select("row", "first", F.col("first").alias("last")))
     periodic = found.where("key is null").select("row", F.col("at").alias("first"), (F.col("at") + F.col("high")).alias("last"))
-    ranges = ranges.unionByName(periodic).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    ranges = stored(ranges.unionByName(periodic).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     return (docs.join(ranges, "row", "left")
             .mapInArrow(lambda b: _cut_texts(b, length),
                         f"doc_id {dict(docs.dtypes)['doc_id']}, n_bytes long, kept binary, "
