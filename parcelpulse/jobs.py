@@ -8,22 +8,21 @@ The folder holds ``shop_orders``, ``shop_customers``, ``order_lines``,
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
-from parcelpulse.plans import findings
+from parcelpulse.plans import facts, findings
 from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
 from parcelpulse.plans import reports
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
-from parcelpulse.plans import sellers
-from parcelpulse.session import fresh_subdir, shared_dir
+from parcelpulse.plans import risk, sellers
+from parcelpulse.session import fresh_subdir
 from parcelpulse.sources.tables import CUSTOMERS, LINES, ORDERS, REVIEWS, ShopTables, table_path
+from parcelpulse.streaming import alerts
 from parcelpulse.streaming import jobs as sjobs
 
 
@@ -63,7 +62,7 @@ def _cells(t: ShopTables) -> DataFrame:
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed orders (with file position) and the unreadable-time quarantine; return typed orders."""
-    return reports.order_ingest_report(spark, data_dir, _report_dir(spark, "order_ingest", data_dir))
+    return reports.order_ingest_report(spark, data_dir, _report_dir(spark, "order_ingest"))
 
 
 def time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,35 +294,34 @@ def approx_category_distinct_orders(spark: SparkSession, data_dir: str) -> DataF
 
 # Reports --------------------------------------------------------------------
 
-def _report_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable output folder per (job, input folder), so a rerun replaces the same outputs."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/parcelpulse-reports/{job}-{key}"
+def _report_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder per run, so that results of earlier runs stay readable."""
+    return fresh_subdir(spark, f"report-{job}")
 
 
 def delivery_satisfaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delivery_satisfaction_report(
-        spark, data_dir, _report_dir(spark, "delivery_satisfaction", data_dir))
+        spark, data_dir, _report_dir(spark, "delivery_satisfaction"))
 
 
 def repeat_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repeat_purchase_report(spark, data_dir, _report_dir(spark, "repeat_purchase", data_dir))
+    return reports.repeat_purchase_report(spark, data_dir, _report_dir(spark, "repeat_purchase"))
 
 
 def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cohort_retention_report(spark, data_dir, _report_dir(spark, "cohort_retention", data_dir))
+    return reports.cohort_retention_report(spark, data_dir, _report_dir(spark, "cohort_retention"))
 
 
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_report(spark, data_dir, _report_dir(spark, "category", data_dir))
+    return reports.category_report(spark, data_dir, _report_dir(spark, "category"))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.data_quality_report(spark, data_dir, _report_dir(spark, "data_quality", data_dir))
+    return reports.data_quality_report(spark, data_dir, _report_dir(spark, "data_quality"))
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_refresh(spark, data_dir, _report_dir(spark, "refresh", data_dir))
+    return reports.report_refresh(spark, data_dir, _report_dir(spark, "refresh"))
 
 
 # Streams --------------------------------------------------------------------
@@ -380,3 +378,47 @@ def key_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
         late_delivery_share(spark, data_dir), review_stats(spark, data_dir), low_review_chi_square(spark, data_dir),
         repeat_rate_by_experience(spark, data_dir), avg_cohort_retention(spark, data_dir), top_categories(spark, data_dir))
     return reports.write_output(found, f"{_report_dir(spark, 'key_findings_report', data_dir)}/key_findings")
+
+
+def repeat_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon people buy again after a late or an on-time first delivery; writes the test of the two curves too."""
+    t, folder = _t(spark, data_dir), _report_dir(spark, "repeat_purchase_timing")
+    spans = reports.write_output(ret.repeat_spans(_clean_in_file_order(t), t.customers), f"{folder}/spans")
+    reports.write_output(ret.repeat_timing_test(spans), f"{folder}/log_rank_test")
+    return reports.write_output(ret.repeat_purchase_timing(spans), f"{folder}/curves")
+
+
+def late_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late orders get more low reviews than others from the same state and month."""
+    t = _t(spark, data_dir)
+    return rev.late_effect_adjusted(_scored(t), t.customers)
+
+
+def late_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words stand more often in reviews of late orders than in others."""
+    t = _t(spark, data_dir)
+    return rev.late_review_words(_clean(t), t.reviews)
+
+
+def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide table of order lines and publish it in the catalog as ``order_line_facts``."""
+    t = _t(spark, data_dir)
+    table = facts.order_line_facts(t.lines, t.orders, t.customers, t.reviews, t.products, t.categories)
+    return reports.publish_table(table, "order_line_facts", _report_dir(spark, "order_line_facts"))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which orders arrive late and score those of the latest months; saves the model and its quality."""
+    t, folder = _t(spark, data_dir), _report_dir(spark, "late_delivery_risk")
+    features = reports.write_output(risk.purchase_features(t.orders, t.lines, t.customers, t.products), f"{folder}/features")
+    cutoff = risk.scoring_start(t.orders)
+    model = risk.fit_late_risk(features, cutoff)
+    model.save(f"{folder}/model")
+    risks = reports.write_output(risk.late_delivery_risk(features, cutoff, model), f"{folder}/risks")
+    reports.write_output(risk.risk_quality(risks, features), f"{folder}/quality")
+    return risks
+
+
+def overdue_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for orders that were late before they arrived, from the order stream."""
+    return alerts.overdue_order_alerts(spark, table_path(data_dir, ORDERS), fresh_subdir(spark, "stream-overdue-alerts"))

@@ -106,3 +106,29 @@ def rank_sum_test(df: DataFrame, value: str, group: str, x_level: str, y_level:
         nx.cast("bigint").alias("n_x"), ny.cast("bigint").alias("n_y"),
         w.alias("statistic"), z.alias("z"), normal_two_sided_p(z).alias("p_value"),
     )
+
+
+def stratified_odds_ratio(df: DataFrame, strata: list[str], exposed: str, outcome: str) -> DataFrame:
+    """Odds ratio of ``outcome`` for exposed against other rows, compared only within strata (Mantel-Haenszel).
+
+    Both flags must be non-NULL; NULL is a stratum value like any other. Strata of one row compare nothing and
+    are left out. Returns one row: strata, n, crude_odds_ratio (strata ignored), odds_ratio, statistic (with
+    continuity correction) and p_value; what would divide by zero is NULL.
+    """
+    def cell(of_exposed: bool, with_outcome: bool):
+        return F.count_if((F.col(exposed) == of_exposed) & (F.col(outcome) == with_outcome)).cast("double")
+
+    per = (df.groupBy(*strata)
+           .agg(cell(True, True).alias("a"), cell(True, False).alias("b"), cell(False, True).alias("c"), cell(False, False).alias("d"))
+           .withColumn("n", F.expr("a + b + c + d")).where("n > 1"))
+    s = per.agg(
+        F.count(F.lit(1)).alias("strata"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
+        *(F.sum(x).alias(x) for x in "abcd"),
+        F.expr("sum(a * d / n)").alias("agree"), F.expr("sum(b * c / n)").alias("differ"),
+        F.abs(F.expr("sum(a - (a + b) * (a + c) / n)")).alias("excess"),
+        F.expr("sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1)))").alias("variance"))
+    correction = F.when(F.col("excess") < 0.5, 0.0).otherwise(0.5)
+    return (s.withColumn("statistic", F.try_divide(F.pow(F.col("excess") - correction, 2), F.col("variance")))
+            .select("strata", "n", F.expr("try_divide(a * d, b * c)").alias("crude_odds_ratio"),
+                    F.expr("try_divide(agree, differ)").alias("odds_ratio"), "statistic",
+                    chi_square_upper_tail(F.col("statistic"), F.lit(1)).alias("p_value")))

@@ -4,8 +4,8 @@ Each job cleans and classifies the orders once, writes that intermediate
 table to the run's folder and reads it back, so every output starts from the
 same materialised rows (no re-parsing, and lineage is cut: a lost executor
 recomputes from the written table, not from the raw exports). Outputs are
-written with overwrite, so rerunning a job after a stop replaces each output
-whole: nothing partial, missing or doubled.
+complete or absent: each run has a folder of its own, so a job run again after a
+stop starts afresh, and results of earlier runs stay readable.
 """
 
 from __future__ import annotations
@@ -25,14 +25,28 @@ from parcelpulse.sources.tables import ShopTables
 
 
 def write_output(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` whole to ``path`` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` whole to the new folder ``path`` and return the written table."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and let the catalog's table ``name`` stand for it.
+
+    The table moves to the new rows in one step once they are complete. The folders of earlier runs stay,
+    so whoever is still reading them isn't disturbed. An existing table must have the same columns. Returns
+    the written rows.
+    """
+    spark = df.sparkSession
+    written = write_output(df, path)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, "parquet")
+    elif spark.table(name).dtypes == written.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        raise ValueError(f"table {name} exists with other columns")
+    return written
 
 
 class _Run:
@@ -49,21 +63,21 @@ class _Run:
     @property
     def clean(self) -> DataFrame:
         if self._clean is None:
-            self._clean = _materialise(self.spark, clean_delivered_orders(self.t.orders_in_file_order),
+            self._clean = write_output(clean_delivered_orders(self.t.orders_in_file_order),
                                        f"{self.out}/_work/clean_delivered_orders")
         return self._clean
 
     @property
     def scored(self) -> DataFrame:
         if self._scored is None:
-            self._scored = _materialise(self.spark, rev.scored_orders(self.clean, self.t.reviews),
+            self._scored = write_output(rev.scored_orders(self.clean, self.t.reviews),
                                         f"{self.out}/_work/scored_orders")
         return self._scored
 
     @property
     def profile(self) -> DataFrame:
         if self._profile is None:
-            self._profile = _materialise(self.spark, ret.customer_repeat_profile(self.clean, self.t.customers),
+            self._profile = write_output(ret.customer_repeat_profile(self.clean, self.t.customers),
                                          f"{self.out}/_work/customer_repeat_profile")
         return self._profile
 
@@ -135,9 +149,7 @@ REFRESH_OUTPUTS = (
 def report_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write all fourteen report outputs under ``out_dir``; list each with its row count.
 
-    Every output is replaced whole on each run, so a run started again after
-    a stop ends with each output complete exactly once. Outputs built from
-    another output (average retention, the top ten) read the written table.
+    Outputs built from another output (average retention, the top ten) read the written table.
     The returned counts are read back from the written files.
     """
     r = _Run(spark, data_dir, out_dir)

@@ -8,13 +8,14 @@ purchase times last, ties by file order) among their clean delivered orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpulse.functions.labels import percent_text
-from parcelpulse.functions.times import month_start
+from parcelpulse.functions.labels import LATE, ON_TIME, percent_text
+from parcelpulse.functions.times import month_start, whole_days_between
 from parcelpulse.operators.ordering import first_per_key, nulls_last
 from parcelpulse.operators.significance import chi_square_test, contingency_table
+from parcelpulse.operators.survival import day_counts, event_curve, log_rank_test
 from parcelpulse.plans.orders import PURCHASED_AT
 from parcelpulse.sources.tables import POS
 
@@ -88,3 +89,36 @@ def approx_monthly_active_persons(clean: DataFrame, customers: DataFrame, rsd: f
         (F.approx_count_distinct(PERSON, rsd)
          + F.max(F.col(PERSON).isNull().cast("int"))).cast("bigint").alias("approx_persons"),
     )
+
+
+def repeat_spans(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """People per first delivery label and days until they bought again, or until the latest purchase of all.
+
+    Orders without a readable purchase time are left out. Only each person's first two orders count, and Spark
+    drops the others within each task before the shuffle, so the pooled unknown person stays small.
+    """
+    known = clean.where(F.col(PURCHASED_AT).isNotNull())
+    place = F.row_number().over(Window.partitionBy(PERSON).orderBy(PURCHASED_AT, POS))
+    first_two = attach_person(known, customers).withColumn("_place", place).where("_place <= 2")
+    people = first_two.groupBy(PERSON).agg(
+        F.max(F.when(F.col("_place") == 1, F.col("late_delivery"))).alias("first_late_delivery"),
+        F.min(PURCHASED_AT).alias("_first"),
+        F.max(F.when(F.col("_place") == 2, F.col(PURCHASED_AT))).alias("_second"))
+    latest = known.agg(F.max(PURCHASED_AT)).scalar()
+    spans = people.select("first_late_delivery", F.col("_second").isNotNull().alias("returned"),
+                          whole_days_between("_first", F.coalesce("_second", latest)).alias("days"))
+    return day_counts(spans, "first_late_delivery", "days", "returned")
+
+
+def repeat_purchase_timing(spans: DataFrame) -> DataFrame:
+    """How many people had bought again by each day after a late or an on-time first delivery.
+
+    People with a single order count as long as they could be watched, so newer customers don't pull the share down.
+    """
+    return (event_curve(spans, "first_late_delivery", "days")
+            .select("first_late_delivery", "days", "at_risk", F.col("events").alias("returned"), F.col("share").alias("share_returned")))
+
+
+def repeat_timing_test(spans: DataFrame) -> DataFrame:
+    """Log-rank test of the two curves, people with a late first delivery as x."""
+    return log_rank_test(spans, "first_late_delivery", "days", LATE, ON_TIME)

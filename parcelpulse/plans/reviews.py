@@ -15,7 +15,7 @@ from parcelpulse.functions.labels import LATE, ON_TIME, low_review_label
 from parcelpulse.functions.times import month_start
 from parcelpulse.operators.distribution import boxplot_stats
 from parcelpulse.operators.ordering import first_per_key
-from parcelpulse.operators.significance import chi_square_test, contingency_table, rank_sum_test
+from parcelpulse.operators.significance import chi_square_test, contingency_table, rank_sum_test, stratified_odds_ratio
 from parcelpulse.plans.orders import PURCHASED_AT
 from parcelpulse.sources.tables import POS
 
@@ -158,3 +158,38 @@ def approx_review_median_by_status(scored: DataFrame, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("n_orders"),
         F.percentile_approx("review_score", 0.5, accuracy).cast("int").alias("approx_median"),
     )
+
+
+def late_effect_adjusted(scored: DataFrame, customers: DataFrame, highest_low: int = 3) -> DataFrame:
+    """Do late orders get more low reviews than others from the same state and purchase month?
+
+    Orders without a customer row or a readable purchase time form strata of their own.
+    """
+    rows = scored.join(customers.select("customer_id", "customer_state"), "customer_id", "left").select(
+        "customer_state", month_start(PURCHASED_AT).alias("purchase_month"),
+        (F.col("late_delivery") == LATE).alias("late"), (F.col("review_score") <= highest_low).alias("low"))
+    return stratified_odds_ratio(rows, ["customer_state", "purchase_month"], "late", "low").withColumnRenamed("n", "orders")
+
+
+#: Letters with the marks that combine with them.
+WORD = r"[\p{L}\p{M}]+"
+
+
+def late_review_words(clean: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per word of review messages, the share of late and of other orders whose first review has it.
+
+    Words are compared in lower case and otherwise as written, so accents count, and an accent typed as a mark of its own
+    differs from an accented letter. Orders whose first review has no word are left out. Each order also counts once
+    under a NULL word; these counts are the totals that the shares are taken of.
+    """
+    first = reviews.groupBy("order_id").agg(F.min_by("review_comment_message", POS).alias("message"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(WORD), F.lit(0)))
+    late = F.col("late_delivery") == LATE
+    counts = (clean.join(first, "order_id").select("late_delivery", words.alias("words")).where(F.size("words") > 0)
+              .select("late_delivery", F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("word"))
+              .groupBy("word").agg(F.count_if(late).alias("late_reviews"), F.count_if(~late).alias("other_reviews")))
+    totals = counts.where("word is null").select(F.struct("late_reviews", "other_reviews")).scalar()
+    return (counts.where("word is not null").withColumn("_all", totals)
+            .withColumns({"late_share": F.expr("try_divide(late_reviews, _all.late_reviews)"),
+                          "other_share": F.expr("try_divide(other_reviews, _all.other_reviews)")})
+            .withColumn("ratio", F.try_divide("late_share", "other_share")).drop("_all"))

@@ -1,17 +1,16 @@
 """Analyses kept current while exports arrive as file streams.
 
-Single-stream results (late share, daily counts, category revenue) are
-Structured Streaming aggregations: Spark keeps the running state in the
+Small results of one stream (late share, daily counts) are Structured
+Streaming aggregations: Spark keeps the running state in the
 checkpoint's state store and each trigger overwrites a small result table
-(one row per label, day or category) with the complete state, so a restart
+(one row per label or day) with the complete state, so a restart
 from the checkpoint neither loses nor repeats rows.
 
-Results that combine several streams (review statistics, cohort revenue)
-need more than one stateful step, which a single streaming query cannot
-chain. Each stream instead merges its micro-batches into a kept table keyed
-by order, customer or person (see :mod:`parcelpulse.streaming.kept`); the
-micro-batch id makes every merge exactly-once, and the result is computed
-from the kept tables whatever order the streams arrive in.
+Results with a row per order or customer on the way (category revenue, review
+statistics, cohort revenue) would need an ever-growing state or several stateful
+steps. There each micro-batch is reduced to partial rows per key and written once
+(see :mod:`parcelpulse.streaming.batches`), and the result is computed from all of
+them, whatever order the streams arrive in.
 """
 
 from __future__ import annotations
@@ -25,14 +24,14 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from parcelpulse.functions.times import utc_date
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans.orders import PURCHASED_AT, clean_delivered_orders
-from parcelpulse.streaming.kept import KeptTable
+from parcelpulse.streaming.batches import BATCH, batch_writer, read_batches, read_if_written
+from parcelpulse.streaming.incremental import ORDER_SCHEMA, REVENUE_SCHEMA, current_orders, order_states, summed_revenue
 from parcelpulse.streaming.sources import read_stream
 
 
@@ -52,14 +51,6 @@ def _overwrite(path: str):
     return handler
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def streaming_late_share(spark: SparkSession, orders_location: str, state_dir: str) -> DataFrame:
     """Late versus on-time counts and shares over an order stream."""
     orders = read_stream(spark, orders_location)
@@ -67,7 +58,7 @@ def streaming_late_share(spark: SparkSession, orders_location: str, state_dir: s
     out = f"{state_dir}/late_share_counts"
     _run_to_end(counts, "complete", f"{state_dir}/_checkpoint_late_share", _overwrite(out))
     schema = StructType([StructField("late_delivery", StringType()), StructField("n", LongType())])
-    result = _read_or_empty(spark, out, schema)
+    result = read_if_written(spark, out, schema)
     return result.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
@@ -85,46 +76,11 @@ def streaming_daily_delivery_counts(spark: SparkSession, orders_location: str, s
     _run_to_end(daily, "complete", f"{state_dir}/_checkpoint_daily", _overwrite(out))
     schema = StructType([StructField("purchase_date", daily.schema["purchase_date"].dataType),
                          StructField("delivered_orders", LongType()), StructField("late_orders", LongType())])
-    return _read_or_empty(spark, out, schema)
+    return read_if_written(spark, out, schema)
 
 
-def streaming_category_revenue(spark: SparkSession, lines_location: str, products: DataFrame,
-                               categories: DataFrame, state_dir: str) -> DataFrame:
-    """Running revenue and distinct orders per English category over a line stream.
-
-    Two streaming aggregations over a stream-static join to the product
-    lookup: a revenue sum, and a per-(category, order) de-duplication
-    followed by a count. Both results have one row per category.
-    """
-    lookup = cat.product_categories(products, categories)
-
-    def lines_with_category() -> DataFrame:
-        lines = read_stream(spark, lines_location).select("order_id", "product_id", "price")
-        return lines.join(lookup, "product_id", "left")
-
-    revenue = lines_with_category().groupBy(cat.CATEGORY).agg(
-        F.coalesce(F.sum("price"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("revenue"))
-    orders = (lines_with_category().dropDuplicates([cat.CATEGORY, "order_id"])
-              .groupBy(cat.CATEGORY).agg(F.count(F.lit(1)).alias("orders")))
-    _run_to_end(revenue, "complete", f"{state_dir}/_checkpoint_category_revenue",
-                _overwrite(f"{state_dir}/category_revenue"))
-    _run_to_end(orders, "complete", f"{state_dir}/_checkpoint_category_orders",
-                _overwrite(f"{state_dir}/category_orders"))
-    r = _read_or_empty(spark, f"{state_dir}/category_revenue", StructType([
-        StructField(cat.CATEGORY, StringType()), StructField("revenue", DecimalType(22, 2))]))
-    o = _read_or_empty(spark, f"{state_dir}/category_orders", StructType([
-        StructField(cat.CATEGORY, StringType()), StructField("orders", LongType())]))
-    return (r.join(o, r[cat.CATEGORY].eqNullSafe(o[cat.CATEGORY]), "full")
-            .select(F.coalesce(r[cat.CATEGORY], o[cat.CATEGORY]).alias(cat.CATEGORY),
-                    F.coalesce("revenue", F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("revenue"),
-                    F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
-
-
-# Multi-stream results through kept tables ----------------------------------
-
-CLEAN_ORDER_SCHEMA = StructType([
-    StructField("order_id", StringType()), StructField("customer_id", StringType()),
-    StructField(PURCHASED_AT, TimestampType()), StructField("late_delivery", StringType()),
+CATEGORY_SCHEMA = StructType([
+    StructField(cat.CATEGORY, StringType()), StructField("order_id", StringType()), StructField("revenue", DecimalType(22, 2)),
 ])
 FIRST_REVIEW_SCHEMA = StructType([
     StructField("order_id", StringType()), StructField("review_score", IntegerType()),
@@ -133,41 +89,41 @@ FIRST_REVIEW_SCHEMA = StructType([
 CUSTOMER_SCHEMA = StructType([
     StructField("customer_id", StringType()), StructField("customer_unique_id", StringType()),
 ])
-REVENUE_SCHEMA = StructType([
-    StructField("order_id", StringType()), StructField("order_revenue", DecimalType(22, 2)),
-])
 
 
-def _merge_into(kept: KeptTable, prefix: str, combine):
-    """foreachBatch handler merging each micro-batch once, keyed by its batch id."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        kept.merge(f"{prefix}-{batch_id}", lambda current: combine(current, batch))
-    return handler
+def streaming_category_revenue(spark: SparkSession, lines_location: str, products: DataFrame,
+                               categories: DataFrame, state_dir: str) -> DataFrame:
+    """Running revenue and distinct orders per English category over a line stream.
 
+    Lines are summed per category and order, first within their batch and then over all, so an order
+    whose lines come in several batches counts once, and one category's lines never meet in one task.
+    """
+    lookup, root = cat.product_categories(products, categories), f"{state_dir}/category_orders"
 
-def _keep_clean_orders(current: DataFrame, batch: DataFrame) -> DataFrame:
-    new = clean_delivered_orders(batch).select(*CLEAN_ORDER_SCHEMA.fieldNames())
-    return current.join(new.select("order_id"), "order_id", "left_anti").unionByName(new)
+    def per_order(rows: DataFrame) -> DataFrame:
+        zero = F.lit(0).cast("decimal(22,2)")
+        return rows.groupBy(cat.CATEGORY, "order_id").agg(F.coalesce(F.sum("revenue"), zero).cast("decimal(22,2)").alias("revenue"))
 
+    def reduce(lines: DataFrame) -> DataFrame:
+        return per_order(lines.select("order_id", "product_id", F.col("price").alias("revenue")).join(lookup, "product_id", "left"))
 
-def _keep_first_reviews(current: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = current.unionByName(batch.select(*FIRST_REVIEW_SCHEMA.fieldNames()))
-    first = rows.groupBy("order_id").agg(
-        F.min_by(F.struct(*FIRST_REVIEW_SCHEMA.fieldNames()[1:]), F.struct("_pos_file", "_pos_row")).alias("_f"))
-    return first.select("order_id", "_f.*")
+    _run_to_end(read_stream(spark, lines_location), "append", f"{state_dir}/_checkpoint_lines", batch_writer(root, reduce))
+    return (per_order(read_batches(spark, root, CATEGORY_SCHEMA)).groupBy(cat.CATEGORY)
+            .agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")))
 
 
-def _keep_customers(current: DataFrame, batch: DataFrame) -> DataFrame:
-    new = batch.select(*CUSTOMER_SCHEMA.fieldNames())
-    return current.join(new.select("customer_id"), "customer_id", "left_anti").unionByName(new)
+def first_reviews(rows: DataFrame) -> DataFrame:
+    """Each order's first review row in file order."""
+    value = F.struct(*FIRST_REVIEW_SCHEMA.fieldNames()[1:])
+    return (rows.groupBy("order_id").agg(F.min_by(value, F.struct("_pos_file", "_pos_row")).alias("_first"))
+            .select("order_id", "_first.*"))
 
 
-def _add_revenue(current: DataFrame, batch: DataFrame) -> DataFrame:
-    sums = coh.order_revenue(batch).withColumnRenamed("order_revenue", "_add")
-    return current.join(sums, "order_id", "full").select(
-        "order_id",
-        (F.coalesce("order_revenue", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("decimal(22,2)")
-        .alias("order_revenue"))
+def _stream_orders(spark: SparkSession, location: str, state_dir: str) -> DataFrame:
+    """Clean delivered orders over an order stream."""
+    root = f"{state_dir}/orders"
+    _run_to_end(read_stream(spark, location), "append", f"{state_dir}/_checkpoint_orders", batch_writer(root, order_states))
+    return current_orders(read_batches(spark, root, ORDER_SCHEMA))
 
 
 def streaming_review_stats(spark: SparkSession, orders_location: str, reviews_location: str,
@@ -177,13 +133,11 @@ def streaming_review_stats(spark: SparkSession, orders_location: str, reviews_lo
     Each order's review is its first review row in file order, whichever
     stream delivers it first.
     """
-    orders_kept = KeptTable(spark, f"{state_dir}/clean_orders", CLEAN_ORDER_SCHEMA)
-    reviews_kept = KeptTable(spark, f"{state_dir}/first_reviews", FIRST_REVIEW_SCHEMA)
-    _run_to_end(read_stream(spark, orders_location), "append", f"{state_dir}/_checkpoint_orders",
-                _merge_into(orders_kept, "orders", _keep_clean_orders))
+    root = f"{state_dir}/first_reviews"
+    orders = _stream_orders(spark, orders_location, state_dir)
     _run_to_end(read_stream(spark, reviews_location, with_position=True), "append",
-                f"{state_dir}/_checkpoint_reviews", _merge_into(reviews_kept, "reviews", _keep_first_reviews))
-    scored = (orders_kept.read().join(reviews_kept.read(), "order_id")
+                f"{state_dir}/_checkpoint_reviews", batch_writer(root, first_reviews))
+    scored = (orders.join(first_reviews(read_batches(spark, root, FIRST_REVIEW_SCHEMA)), "order_id")
               .where(F.col("review_score").isNotNull()))
     return scored.groupBy("late_delivery").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg("review_score").alias("mean_review"),
@@ -194,17 +148,16 @@ def streaming_cohort_revenue(spark: SparkSession, orders_location: str, customer
                              lines_location: str, state_dir: str) -> DataFrame:
     """Cohort revenue cells over order, customer and line streams.
 
-    The cells are recomputed from the kept tables, so an order that moves a
+    The cells are computed from the rows of all batches, so an order that moves a
     person's cohort earlier revises every cell of that person.
     """
-    orders_kept = KeptTable(spark, f"{state_dir}/clean_orders", CLEAN_ORDER_SCHEMA)
-    customers_kept = KeptTable(spark, f"{state_dir}/customers", CUSTOMER_SCHEMA)
-    revenue_kept = KeptTable(spark, f"{state_dir}/order_revenue", REVENUE_SCHEMA)
-    _run_to_end(read_stream(spark, orders_location), "append", f"{state_dir}/_checkpoint_orders",
-                _merge_into(orders_kept, "orders", _keep_clean_orders))
+    people, revenue = f"{state_dir}/customers", f"{state_dir}/order_revenue"
+    orders = _stream_orders(spark, orders_location, state_dir)
     _run_to_end(read_stream(spark, customers_location), "append", f"{state_dir}/_checkpoint_customers",
-                _merge_into(customers_kept, "customers", _keep_customers))
+                batch_writer(people, lambda rows: rows.select(*CUSTOMER_SCHEMA.fieldNames())))
     _run_to_end(read_stream(spark, lines_location), "append", f"{state_dir}/_checkpoint_lines",
-                _merge_into(revenue_kept, "lines", _add_revenue))
-    orders = coh.orders_with_revenue(orders_kept.read(), customers_kept.read(), revenue=revenue_kept.read())
-    return coh.cohort_cells(orders)
+                batch_writer(revenue, coh.order_revenue))
+    customers = (read_batches(spark, people, CUSTOMER_SCHEMA).groupBy("customer_id")
+                 .agg(F.max_by("customer_unique_id", BATCH).alias("customer_unique_id")))
+    return coh.cohort_cells(coh.orders_with_revenue(
+        orders, customers, revenue=summed_revenue(read_batches(spark, revenue, REVENUE_SCHEMA))))

@@ -21,7 +21,7 @@ from parcelpulse.sources.tables import (
 )
 from parcelpulse.streaming import incremental as inc
 from parcelpulse.streaming import jobs as sjobs
-from parcelpulse.streaming.kept import KeptTable
+from parcelpulse.streaming.batches import read_batches, write_batch
 
 from .compare import assert_same_rows
 
@@ -114,7 +114,7 @@ def _batches(spark, df, folder, n=3):
     for i in range(n):
         path = f"{folder}/b{i}"
         tagged.where(F.col("_b") == i).drop("_b").write.parquet(path)
-        out.append((f"b{i}", path))
+        out.append((i, path))
     return out
 
 
@@ -128,23 +128,37 @@ def test_delivered_orders_merge_is_idempotent(spark, sample, tmp_path):
 
 
 def test_delivered_orders_later_row_replaces(spark, tmp_path):
-    kept = KeptTable(spark, str(tmp_path / "kept"), inc.DELIVERED_SCHEMA)
     cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
             "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
     first = spark.createDataFrame([("a", "c", "delivered", None, None, None, "2021-01-05 00:00:00",
                                     "2021-01-01 00:00:00")], ", ".join(f"{c} string" for c in cols))
     later = spark.createDataFrame([("a", "c", "canceled", None, None, None, None, None)],
                                   ", ".join(f"{c} string" for c in cols))
-    inc.merge_delivered_orders(kept, "one", first)
-    assert rows(kept.read()) == [("a", 4, "Late")]
-    inc.merge_delivered_orders(kept, "two", later)
-    assert rows(kept.read()) == []
+
+    def merged(number, batch):
+        batch.write.parquet(f"{tmp_path}/{number}")
+        return rows(inc.incremental_delivered_orders(spark, [(number, f"{tmp_path}/{number}")], f"{tmp_path}/kept"))
+
+    assert merged(1, first) == [("a", 4, "Late")]
+    assert merged(2, later) == []
     both = first.withColumn("source_row", F.lit(0)).unionByName(later.withColumn("source_row", F.lit(1)))
-    inc.merge_delivered_orders(kept, "three", both)
-    assert rows(kept.read()) == []
+    assert merged(3, both) == []
     again = first.withColumn("source_row", F.lit(2)).unionByName(both)
-    inc.merge_delivered_orders(kept, "four", again)
-    assert rows(kept.read()) == [("a", 4, "Late")]
+    assert merged(10, again) == [("a", 4, "Late")]
+
+
+def test_a_batch_writes_its_own_rows_only(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows_of = {k: spark.range(k * 10, k * 10 + 10).selectExpr("cast(id as string) as order_id", "cast(id as decimal(22,2)) as order_revenue")
+               for k in range(3)}
+    for number in (0, 1):
+        write_batch(rows_of[number], root, number)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+    write_batch(rows_of[2], root, 2)
+    write_batch(rows_of[2], root, 2)  # a second try
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("*.parquet")}
+    assert before.items() <= after.items()
+    assert read_batches(spark, root, inc.REVENUE_SCHEMA).groupBy("batch").count().orderBy("batch").collect() == [(0, 10), (1, 10), (2, 10)]
 
 
 def test_order_revenue_merge(spark, sample, tmp_path):
