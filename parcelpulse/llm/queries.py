@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import stored
@@ -10,9 +12,12 @@ from parcelpulse.llm.decontamination import benchmark_leaks
 from parcelpulse.llm.lm_scoring import fit_models, score_documents
 from parcelpulse.llm.minhash_dedup import near_duplicates
 from parcelpulse.llm.packing import pack_documents
+from parcelpulse.llm.personal_data import BASE_KINDS, find_personal_data
 from parcelpulse.llm.quality_rules import rule_measures, with_verdicts
+from parcelpulse.llm.resampling import resample
 from parcelpulse.llm.suffix_dedup import remove_repeats
 from parcelpulse.llm.token_codes import read_token_codes, write_token_codes
+from parcelpulse.llm.vector_codes import compress_vectors
 from parcelpulse.session import fresh_subdir
 
 
@@ -62,3 +67,33 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     # so few ids go to every executor, and the texts stay where they are
     good = F.broadcast(good) if good.count() <= 2_000_000 else good
     return score_documents(docs, fit_models(docs.join(good, "doc_id", "left")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in BASE_KINDS}
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *(n.alias(name) for name, n in counts.items()),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    drawn = resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a byte per part, with its error and that of all vectors with its label."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    coded = stored(coded)
+    # one row per label; once stored its size is known
+    labels = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
