@@ -59,7 +59,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], vocabulary, end: int, capacit
     encode, seen, part = encoder(vocabulary.value).encode, Counter(), TaskContext.get().partitionId()
     for batch in text_slices(batches, "text"):
         rows = []
-        for place, ids in enumerate(encode(batch.column("text").to_pylist(), end)):
+        for place, ids in enumerate(encode(batch.column("text"), end)):
             total = len(ids) // 4
             edges = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
             for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:])):

@@ -76,9 +76,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in BASE_KINDS}
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *(n.alias(name) for name, n in counts.items()),
+    return found.select("doc_id", *map(number, BASE_KINDS),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -65,7 +65,7 @@ def _encode_runs(batches: Iterator[pa.RecordBatch], vocabulary, end: int) -> Ite
     encode, before, part = encoder(vocabulary.value).encode, 0, TaskContext.get().partitionId()
     kind = pa.list_(pa.struct([("codes", pa.binary()), ("marks", pa.binary()), ("directory", pa.binary())]))
     for batch in text_slices(batches, "text"):
-        encoded = encode(batch.column("text").to_pylist(), end)
+        encoded = encode(batch.column("text"), end)
         ids = np.frombuffer(b"".join(encoded), "<u4")
         doc_ids = batch.column("doc_id")
         yield pa.RecordBatch.from_arrays(

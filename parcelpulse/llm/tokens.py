@@ -7,11 +7,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct chunks whose ids a Python process remembers before it starts afresh, about 200 bytes each.
 REMEMBERED = 800_000
 #: New chunks encoded as one text.
-_TOGETHER = 200
+_TOGETHER = 50
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -43,25 +45,47 @@ class Encoder:
         plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
         if len(plain) < len(new):
             self._known.update(dict.fromkeys(new, b""))
-        groups = [plain[k:k + _TOGETHER] for k in range(0, len(plain), _TOGETHER)]
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+        if plain:
+            ids = np.concatenate(self._ids([" " + " ".join(plain[k:k + _TOGETHER]) for k in range(0, len(plain), _TOGETHER)]))
             edges = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
-            self._known.update(zip(group, (data[a:b] for a, b in zip(edges, edges[1:])), strict=True))
+            self._known.update(zip(plain, (data[a:b] for a, b in zip(edges, edges[1:])), strict=True))
 
-    def encode(self, texts: list[str | None], end: int) -> list[bytes]:
+    def encode(self, texts: pa.Array, end: int) -> list[bytes]:
         """The ids of each text (a null is empty), closed by the id ``end``."""
-        split = [(t or "").split(" ") for t in texts]
-        begins = [s.pop(0) for s in split]
-        found = [list(map(self._known.get, s)) for s in split]
-        self._learn({c for s, f in zip(split, found) for c, ids in zip(s, f) if ids is None})
-        last, encoded = end.to_bytes(4, "little"), []
-        for text, begin, first, chunks, later in zip(texts, begins, self._ids(begins), split, found):
-            if None in later:
-                later = [self._known[c] if ids is None else ids for c, ids in zip(chunks, later)]
-            if b"" in later or begin[-1:].isspace() or (later and not begin):
-                first, *later = self._ids([c if not k else " " + c for k, c in enumerate(_LONE_SPACE.split(text))])
-            encoded.append(b"".join([first.tobytes(), *later, last]))
+        texts = texts.fill_null("")
+        split = pc.split_pattern(texts, " ")
+        edges, chunks = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py(), split.flatten()
+        later = np.ones(len(chunks), dtype=bool)
+        later[edges[:-1]] = False
+        begins = chunks.filter(pa.array(~later)).to_pylist()
+        coded = chunks.filter(pa.array(later)).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        ids = list(map(self._known.get, distinct))
+        self._learn({c for c, i in zip(distinct, ids) if i is None})
+        ids = [self._known[c] if i is None else i for c, i in zip(distinct, ids)]
+
+        # what each text is put together from: its own beginning, chunks that may recur, and the end
+        pieces = [*ids, *(i.tobytes() for i in self._ids(begins)), end.to_bytes(4, "little")]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        order = np.empty(len(chunks), np.int64)
+        order[later] = coded.indices.to_numpy()
+        order[~later] = len(ids) + np.arange(len(texts))
+        unknown = np.flatnonzero(later & (sizes[order] == 0))
+        order = np.insert(order, edges[1:], len(pieces) - 1)
+        counts = sizes[order]
+        stops = np.cumsum(counts)
+        begin = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(pieces), "<u4")[np.repeat(begin[order] - stops + counts, counts) + np.arange(stops[-1] if len(stops) else 0)].tobytes()
+        text_stops = (4 * stops[edges[1:] + np.arange(len(texts))]).tolist()
+        encoded = [data[a:b] for a, b in zip([0, *text_stops], text_stops)]
+
+        # further white space beside a space: such texts are cut at lone spaces only
+        odd = set((np.searchsorted(edges, unknown, side="right") - 1).tolist())
+        odd.update(k for k, b in enumerate(begins) if b[-1:].isspace() or (not b and edges[k + 1] - edges[k] > 1))
+        for k in odd:
+            parts = self._ids([c if not n else " " + c for n, c in enumerate(_LONE_SPACE.split(texts[k].as_py()))])
+            encoded[k] = b"".join([*(p.tobytes() for p in parts), end.to_bytes(4, "little")])
         return encoded
 
 

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,7 +37,7 @@ TEXTS = [None, "", " ", "  a  b ", "a b\n c\t d", "it's we'll 12 345", "<|endoft
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab1 .'\n\t 　\x1c\x85é😀<|>", max_size=30))
 def test_chunks_encode_like_whole_texts(tokenizer, text):
-    found = encoder(vocabulary_text(None)).encode([text], 2)[0]
+    found = encoder(vocabulary_text(None)).encode(pa.array([text], pa.string()), 2)[0]
     assert np.frombuffer(found, "<u4").tolist() == ids_of(tokenizer, text)
 
 
