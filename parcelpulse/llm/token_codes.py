@@ -96,7 +96,8 @@ def _read_runs(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator
         for run in batch.to_pylist():
             ends = np.cumsum(run["lengths"])
             starts = ends - run["lengths"]
-            ids = [read_ids(run["levels"], a, b).tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
+            data = read_ids(run["levels"], 0, sum(run["lengths"])).tobytes()
+            ids = [data[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(run["doc_ids"], kind), pa.array(starts + run["base"] + run["before"], pa.int64()),
                  pa.array(run["lengths"], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct chunks whose ids a Python process remembers before it starts afresh, about 200 bytes each.
+#: Distinct chunks whose ids a Python process remembers, about 200 bytes each.
 REMEMBERED = 800_000
 #: New chunks encoded as one text.
 _TOGETHER = 50
@@ -39,10 +39,8 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: set[str]) -> None:
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-        plain = [c for c in new if c and not c[0].isspace() and not c[-1].isspace()]
+    def _learn(self, new: list[str]) -> None:
+        plain = [c for c in new if c and c.strip() == c]
         if len(plain) < len(new):
             self._known.update(dict.fromkeys(new, b""))
         if plain:
@@ -62,7 +60,10 @@ class Encoder:
         coded = chunks.filter(pa.array(later)).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
         ids = list(map(self._known.get, distinct))
-        self._learn({c for c, i in zip(distinct, ids) if i is None})
+        new = [c for c, i in zip(distinct, ids) if i is None]
+        if len(self._known) + len(new) > REMEMBERED:  # start afresh with those in use
+            self._known = {c: i for c, i in zip(distinct, ids) if i is not None}
+        self._learn(new)
         ids = [self._known[c] if i is None else i for c, i in zip(distinct, ids)]
 
         # what each text is put together from: its own beginning, chunks that may recur, and the end
