@@ -16,6 +16,9 @@ from parcelpulse.session import fresh_subdir
 #: Text bytes handled at once in a task; one longer text is handled on its own.
 SLICE_BYTES = 2_000_000
 
+#: Whether Spark removes shuffled files at the end of a query.
+_REMOVE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _RANDOM = np.random.default_rng(20240229)
 #: A random value per byte, A-Z valued like a-z.
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -27,10 +30,21 @@ _ROOT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write the rows to a new folder beside the shared checkpoints and read them from there."""
+    """Cut the lineage: write the rows to a new folder beside the shared checkpoints and read them from there.
+
+    What was shuffled on the way is removed as soon as the rows are written, as nobody reads it again.
+    """
     spark = df.sparkSession
     path = fresh_subdir(spark, "rows")
-    df.write.parquet(path)
+    before = spark.conf.get(_REMOVE_SHUFFLED, None)
+    spark.conf.set(_REMOVE_SHUFFLED, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_REMOVE_SHUFFLED)
+        else:
+            spark.conf.set(_REMOVE_SHUFFLED, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

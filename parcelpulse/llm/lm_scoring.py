@@ -1,13 +1,15 @@
 """Cross-entropy difference: how much more a text looks like chosen documents than like the corpus.
 
-Two word n-gram models of the same kind are counted over all documents: one on the target documents
-alone, one on everything. They share a vocabulary, the table of word pairs, the smoothing and (after
-scaling) the size, so their losses differ by content only. Every word and every pair that occurs is
-counted, so the tables grow with the corpus; they stay in stored files, and documents are scored by
-joining their words and pairs to them.
-
-Frequent entries are also sent to every executor. That spares most of the join and keeps hot keys out
-of it. Shares add up to one, so there are only so many of them, however large the corpus is.
+Two language models of the same kind are counted over all documents: one on the target documents alone,
+one on everything. They share a vocabulary, the smoothing and (after scaling) the size, so their losses
+differ by content only. A token's loss is the mean of that of the word alone and that of the word after the one
+before it, each with additive smoothing. So every word and every word pair adds a gain of its own to the
+documents that have it, which follows from its counts.
+
+Every word and pair counts, however rare. There are about as many of them as words in the corpus, so they
+are worked off in ranges of their hashes: each range brings the occurrences of an entry together, counts them and
+adds their gains up per document, and its files go before the next begins. The few entries that make up much of
+all texts are counted first and sent to every executor, so none of them gathers in one task.
 """
 
 from __future__ import annotations
@@ -17,217 +19,199 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import as_bytes, mixed, numbered, stored, text_slices, word_hashes
 
-#: Share of all words from which a word or pair is sent to every executor: at most 2 million of each.
-FREQUENT_SHARE = 5e-7
-#: Weight of the pair estimate against that of the word alone.
-PAIR_WEIGHT = 0.5
-#: Stands in place of the first word where an entry is a word alone.
-_ALONE = 1 << 40
-#: Marks the row of a document that holds its number of words and what frequent entries add.
-_DOCUMENT = _ALONE + 1
+#: Share of all words from which a word or pair is sent to every executor: at most half a million words and a million pairs.
+FREQUENT_SHARE = 2e-6
+#: Added to the count of every pair that could follow a word.
+PAIR_SMOOTHING = 0.1
+#: Ranges of hashes that are worked off one after the other.
+RANGES = 3
 #: Occurrences that a task sums up before it hands them on.
-_HELD_GRAMS = 3_000_000
-_SIGN = np.uint64(1 << 63)
+_HELD = 3_000_000
 _ROOT = np.uint64(0x9E3779B97F4A7C15)
+#: Stands after a text's last word.
+_END = np.uint64(0x5851F42D4C957F2D)
 
 
-def _found(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values stand in a sorted array, and where."""
-    if not len(known):
-        return np.zeros(len(values), dtype=bool), np.zeros(len(values), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return known[at] == values, at
-
-
-def _codes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """A frequent word's place in the sorted list of them, and a negative hash for any other word."""
-    own = (words | _SIGN).view(np.int64)
-    known, at = _found(own, frequent)
-    return np.where(known, at, own)
+def _entries(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (odd) and of all pairs (even), the text of each, and the number of words per text."""
+    words, first = word_hashes(texts)
+    sizes = np.diff(first)
+    after = np.append(words[1:], _END)[:len(words)]
+    after[first[1:][sizes > 0] - 1] = _END
+    pairs = mixed(words * _ROOT + after)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    one = np.uint64(1)
+    return np.concatenate([words | one, pairs & ~one]).view(np.int64), np.concatenate([owner, owner]), sizes
 
 
-def _pairs(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Where in the texts a word has another before it."""
-    inner = np.ones(len(codes), dtype=bool)
-    inner[first[:-1][first[:-1] < len(codes)]] = False
-    return np.flatnonzero(inner)
+def _found(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys stand in a sorted array, and where."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return known[at] == keys, at
 
 
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts equal keys together, and where each run of them starts."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts equal keys together, where each run of them starts, and its length."""
     order = np.argsort(keys)
     keys = keys[order]
-    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-
-
-def _summed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Occurrences per entry, in all documents and in the target ones."""
-    before, word, target = (np.concatenate(c) for c in zip(*held))
-    order, starts = _runs(mixed(before.view(np.uint64) * _ROOT + word.view(np.uint64)))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(before[order[starts]]), pa.array(word[order[starts]]), pa.array(np.diff(np.append(starts, len(order)))),
-         pa.array(np.add.reduceat(target[order].astype(np.int64), starts))], names=["first", "second", "n", "n_target"])
-
-
-def _count(batches: Iterator[pa.RecordBatch], frequent: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Count the words, or with the frequent words known the pairs."""
-    held, size = [], 0
-    for batch in text_slices(batches, "text"):
-        words, first = word_hashes(as_bytes(batch.column("text")))
-        target = np.repeat(np.array(batch.column("is_target").fill_null(False).to_pylist(), dtype=bool), np.diff(first))
-        if frequent is None:
-            held.append((np.full(len(words), _ALONE), _codes(words, np.empty(0, np.int64)), target))
-        else:
-            codes = _codes(words, frequent.value)
-            at = _pairs(codes, first)
-            held.append((codes[at - 1], codes[at], target[at]))
-        size += len(held[-1][0])
-        if size >= _HELD_GRAMS:
-            yield _summed(held)
-            held, size = [], 0
-    if size:
-        yield _summed(held)
-
-
-@dataclass
-class PairedModels:
-    """The two models. An entry's gain is what it takes off the loss of a word never seen, in either model."""
-
-    #: Loss of a word never seen.
-    unseen: float
-    #: Hashes of the frequent words, sorted, and their gains per model.
-    words: np.ndarray
-    word_gains: np.ndarray
-    #: Frequent pairs, sorted, and their gains per model.
-    pairs: np.ndarray
-    pair_gains: np.ndarray
-    #: Gains of all other entries: first, second, target_gain and corpus_gain.
-    others: DataFrame | None
-
-
-def _packed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for a pair of frequent words."""
-    return before << 31 | word
-
-
-def fit_models(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> PairedModels:
-    """Count the words and word pairs of all documents; ``is_target`` (null: false) marks the target ones.
-
-    ``frequent_share`` only decides which entries are sent to every executor, never a result.
-    """
-    spark = docs.sparkSession
-    docs = docs.select("text", F.col("is_target").cast("boolean").alias("is_target"))
-
-    def counted(frequent: Broadcast | None = None) -> DataFrame:
-        return stored(docs.mapInArrow(lambda b: _count(b, frequent), "first long, second long, n long, n_target long")
-                      .groupBy("first", "second").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-    words = counted()
-    sums = words.agg(F.count("*").alias("entries"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
-    if not sums["entries"]:
-        none = np.empty(0, np.int64)
-        return PairedModels(0.0, none, np.empty((2, 0)), none, np.empty((2, 0)), None)
-    #: brings the whole corpus to the size of the target documents
-    scales = {"n_target": 1.0, "n": sums["n_target"] / sums["n"]}
-    size = sums["n_target"] + sums["entries"] + 1
-    least = frequent_share * sums["n"]
-
-    top = words.where(F.col("n") >= least).select("second", "n", "n_target").toArrow().sort_by("second")
-    hashes = top.column("second").to_numpy()
-    coded = stored(spark.createDataFrame(
-        pa.table({"code": pa.array(np.arange(len(hashes))), "n": top.column("n"), "n_target": top.column("n_target")}),
-        "code long, n long, n_target long"))
-    rare = words.where(F.col("n") < least)
-    pairs = counted(spark.sparkContext.broadcast(hashes))
-
-    def with_counts(found: DataFrame, side: str) -> DataFrame:
-        """Add how often the word on one side of each pair occurs."""
-        def named(table: DataFrame, code: str) -> DataFrame:
-            return table.select(F.col(code).alias(side), F.col("n").alias(f"{side}_n"), F.col("n_target").alias(f"{side}_n_target"))
-        return (found.where(F.col(side) >= 0).join(F.broadcast(named(coded, "code")), side)
-                .unionByName(found.where(F.col(side) < 0).join(named(rare, "second"), side)))
-
-    def gains(table: DataFrame, gain: Callable[[str, float], Column]) -> DataFrame:
-        return table.select("first", "second", *(gain(n, scales[n]).cast("float").alias(name)
-                                                 for n, name in (("n_target", "target_gain"), ("n", "corpus_gain"))))
-
-    def pair_gain(n: str, scale: float) -> Column:
-        share = F.when(F.col(f"first_{n}") > 0, F.least(F.col(n) / F.col(f"first_{n}"), F.lit(1.0))).otherwise(0.0)
-        return F.log1p(share * PAIR_WEIGHT / (1 - PAIR_WEIGHT) * size / (F.col(f"second_{n}") * scale + 1))
-
-    def gains_of_pairs(some: DataFrame) -> DataFrame:
-        return gains(with_counts(with_counts(some, "first"), "second"), pair_gain)
-
-    # the words of a frequent pair are frequent too
-    often = gains_of_pairs(pairs.where((F.col("n") >= least) & (F.col("first") >= 0) & (F.col("second") >= 0))).toArrow()
-    keys = _packed(often.column("first").to_numpy(), often.column("second").to_numpy())
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    return order, starts, np.diff(np.append(starts, len(keys)))
+
+
+def _is_target(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("is_target").fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _counted(docs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Occurrences (n) per key in all documents and in the target ones, of those that ``choose`` takes from a task's sums."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in text_slices(batches, "text"):
+            keys, owner, _ = _entries(as_bytes(batch.column("text")))
+            held.append((keys, _is_target(batch)[owner]))
+            size += len(keys)
+            if size >= _HELD:
+                yield summed(held)
+                held, size = [], 0
+        if size:
+            yield summed(held)
+
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, target = (np.concatenate(c) for c in zip(*held))
+        order, starts, n = _runs(keys)
+        distinct, of_target = keys[order[starts]], np.add.reduceat(target[order].astype(np.int64), starts)
+        some = choose(distinct, n)
+        return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (distinct, n, of_target)], names=["key", "n", "n_target"])
+
+    return (docs.select("text", "is_target").mapInArrow(count, "key long, n long, n_target long")
+            .groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """What both models share: words in the target documents, in all, and distinct ones."""
+
+    target: int
+    corpus: int
+    distinct: int
+
+    def gains(self, keys: np.ndarray, n: np.ndarray, n_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What an entry takes off the loss in each model, against one that never occurs."""
+        found = []
+        for count in (n_target, n * (self.target / self.corpus)):
+            # a word also stands before others, whose shares it divides
+            word = np.log1p(count) - np.log1p(count / (PAIR_SMOOTHING * self.distinct))
+            found.append(np.where(keys & 1, word, np.log1p(count / PAIR_SMOOTHING)) / 2)
+        return found[0], found[1]
+
+    @property
+    def unseen(self) -> float:
+        """Loss of a word that never occurs after one that never occurs."""
+        return float(np.log(self.target + self.distinct) + np.log(self.distinct)) / 2
+
+
+def _frequent(docs: DataFrame, share: float) -> tuple[Sizes, tuple[np.ndarray, ...]]:
+    """The sizes, and the sorted keys of frequent entries with their gains."""
+    # a pair with this share of all has at least half of it in some task's sums, and half its occurrences in such sums
+    words = stored(_counted(docs, lambda keys, n: (keys & 1).astype(bool) | (n >= share / 2 * n.sum() / 2)))
+    is_word = F.col("key").bitwiseAND(1) == 1
+    total = words.where(is_word).agg(F.sum("n_target").alias("target"), F.sum("n").alias("corpus"), F.count("*").alias("distinct")).first()
+    if not total["distinct"]:
+        return Sizes(0, 0, 0), ()
+    sizes = Sizes(**total.asDict())
+    pairs = np.sort(words.where(~is_word & (F.col("n") >= share / 2 * sizes.corpus)).select("key").toArrow().column("key").to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+    tables = [words.where(is_word & (F.col("n") >= share * sizes.corpus)),
+              *([_counted(docs, lambda keys, n: _found(keys, shared.value)[0])] if len(pairs) else [])]
+    keys, n, n_target = (np.concatenate(c) for c in zip(*([t.column(c).to_numpy() for c in ("key", "n", "n_target")]
+                                                         for t in (table.toArrow() for table in tables))))
     order = np.argsort(keys)
-    others = gains_of_pairs(pairs.where(F.col("n") < least)).unionByName(
-        gains(rare, lambda n, scale: F.log1p(F.col(n) * scale)))
-    return PairedModels(
-        float(np.log(size / (1 - PAIR_WEIGHT))), hashes,
-        np.stack([np.log1p(top.column(n).to_numpy() * scale) for n, scale in scales.items()]).astype(np.float32),
-        keys[order], np.stack([often.column(c).to_numpy()[order] for c in ("target_gain", "corpus_gain")]), others)
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per document a row with its number of words and the gains of frequent entries, and a row for each other entry."""
-    hashes, word_gains, pairs, pair_gains = frequent.value
-    for batch in text_slices(batches, "text"):
-        words, first = word_hashes(as_bytes(batch.column("text")))
-        rows = batch.column("row").to_numpy()
-        codes = _codes(words, hashes)
-        doc = np.repeat(np.arange(len(rows)), np.diff(first))
-        known = np.flatnonzero(codes >= 0)
-        at = _pairs(codes, first)
-        both = (codes[at] >= 0) & (codes[at - 1] >= 0)
-        often, place = _found(np.where(both, _packed(codes[at - 1], codes[at]), -1), pairs)
-        sums = [np.bincount(doc[known], w[codes[known]], len(rows)) + np.bincount(doc[at[often]], p[place[often]], len(rows))
-                for w, p in zip(word_gains, pair_gains)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows), pa.array(np.full(len(rows), _DOCUMENT)), pa.array(rows), pa.array(np.diff(first).astype(np.int64)),
-             *(pa.array(x.astype(np.float64)) for x in sums)], names=["row", "first", "second", "times", "target", "corpus"])
-        alone, at = np.flatnonzero(codes < 0), at[~often]
-        if len(alone) + len(at):
-            before, word = np.concatenate([np.full(len(alone), _ALONE), codes[at - 1]]), codes[np.concatenate([alone, at])]
-            owner = doc[np.concatenate([alone, at])]
-            order, starts = _runs(mixed(mixed(before.view(np.uint64) * _ROOT + word.view(np.uint64)) + owner.astype(np.uint64)))
+    return sizes, tuple(x[order] for x in (keys, *sizes.gains(keys, n, n_target)))
+
+
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key, cut so that all rows of a key come together."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            keys = rows.column("key").to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            held = rows.slice(cut)
+    if held is not None:
+        yield held
+
+
+def score_documents(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+    """Score each document by its mean loss per word in the model of the target documents and in that of all.
+
+    Takes doc_id, text and is_target (null: false), read from stored files; returns doc_id, n_words, target_loss,
+    corpus_loss (nats per word) and difference (target less corpus: the lower, the more the text is like the target). Case
+    of A-Z does not count. A document without words (null and empty texts too) has null losses, an empty table gives no
+    rows, repeated and missing ids keep a row each, and further columns are ignored. ``frequent_share`` only decides which
+    entries are sent to every executor, never a result.
+    """
+    docs = numbered(docs.select("doc_id", "text", F.col("is_target").cast("boolean").alias("is_target")))
+    sizes, frequent = _frequent(docs, frequent_share)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def spread(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+        """Each document's other entries in one range of keys; ``times`` is even for target documents."""
+        for batch in text_slices(batches, "text"):
+            keys, owner, _ = _entries(as_bytes(batch.column("text")))
+            some = (keys.view(np.uint64) >> np.uint64(40)) % np.uint64(RANGES) == part
+            keys, owner = keys[some], owner[some]
+            rare = ~_found(keys, shared.value[0])[0]
+            keys, owner = keys[rare], owner[rare]
+            order, starts, times = _runs(mixed(keys.view(np.uint64) + owner.astype(np.uint64)))
             one = order[starts]
-            none = pa.nulls(len(one), pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[owner[one]]), pa.array(before[one]), pa.array(word[one]), pa.array(np.diff(np.append(starts, len(order)))),
-                 none, none], names=["row", "first", "second", "times", "target", "corpus"])
-
-
-def score_documents(docs: DataFrame, models: PairedModels) -> DataFrame:
-    """Score each document by its mean loss per word in both models.
-
-    Takes doc_id and text, read from stored files; returns doc_id, n_words, target_loss, corpus_loss (nats per
-    word) and difference (target less corpus: the lower, the more the text is like the target). Case of A-Z does
-    not count. A document without words (null and empty texts too) has null losses, an empty table gives no rows,
-    repeated and missing ids keep a row each, and further columns are ignored.
-    """
-    docs = numbered(docs.select("doc_id", "text"))
-    shared = docs.sparkSession.sparkContext.broadcast((models.words, models.word_gains, models.pairs, models.pair_gains))
-    entries = docs.select("row", "text").mapInArrow(
-        lambda b: _look_up(b, shared), "row long, first long, second long, times long, target double, corpus double")
-    if models.others is None:
-        entries = entries.withColumns({"target_gain": F.lit(0.0), "corpus_gain": F.lit(0.0)})
+                [pa.array(keys[one]), batch.column("row").take(pa.array(owner[one])), pa.array(2 * times + ~_is_target(batch)[owner[one]])],
+                names=["key", "row", "times"])
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_keys(batches):
+            keys, times = rows.column("key").to_numpy(), rows.column("times").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            n = times >> 1
+            gains = sizes.gains(keys[starts], np.add.reduceat(n, starts), np.add.reduceat(n * (1 - (times & 1)), starts))
+            lengths = np.diff(np.append(starts, len(keys)))
+            yield pa.RecordBatch.from_arrays([rows.column("row").combine_chunks(), *(pa.array(n * np.repeat(g, lengths)) for g in gains)],
+                                             names=["row", "target", "corpus"])
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's number of words and what its frequent entries add."""
+        for batch in text_slices(batches, "text"):
+            keys, owner, words = _entries(as_bytes(batch.column("text")))
+            often, at = _found(keys, shared.value[0]) if shared.value else (np.zeros(0, bool), np.zeros(0, np.int64))
+            gains = [np.bincount(owner[often], g[at[often]], len(words)).astype(float) for g in shared.value[1:]] or [np.zeros(len(words))] * 2
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(words), *map(pa.array, gains)],
+                                             names=["row", "doc_id", "n_words", "target", "corpus"])
+
+    sums = None
+    for part in range(RANGES if sizes.distinct else 0):
+        entries = docs.mapInArrow(lambda b, part=part: spread(b, part), "key long, row long, times long")
+        some = stored(entries.repartition("key").sortWithinPartitions("key").mapInArrow(gain, "row long, target double, corpus double")
+                      .groupBy("row").agg(F.sum("target").alias("more_target"), F.sum("corpus").alias("more_corpus")))
+        sums = some if sums is None else sums.unionByName(some)
+    found = docs.mapInArrow(known, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, n_words long, target double, corpus double")
+    if sums is None:
+        found = found.withColumns({"more_target": F.lit(0.0), "more_corpus": F.lit(0.0)})
     else:
-        entries = entries.join(models.others, ["first", "second"], "left")
+        found = found.join(sums.groupBy("row").agg(F.sum("more_target").alias("more_target"), F.sum("more_corpus").alias("more_corpus")), "row", "left")
 
-    def gained(model: str) -> Column:
-        return F.sum(F.coalesce(model, F.col("times") * F.col(f"{model}_gain"), F.lit(0.0)))
+    def loss(model: str):
+        gained = F.col(model) + F.coalesce(F.col(f"more_{model}"), F.lit(0.0))
+        return F.when(F.col("n_words") > 0, sizes.unseen - gained / F.col("n_words")).alias(f"{model}_loss")
 
-    sums = entries.groupBy("row").agg(F.sum(F.when(F.col("first") == _DOCUMENT, F.col("times"))).alias("n_words"),
-                                      gained("target").alias("target"), gained("corpus").alias("corpus"))
-    some = F.col("n_words") > 0
-    return (docs.select("row", "doc_id").join(sums, "row")
-            .select("doc_id", "n_words", *(F.when(some, models.unseen - F.col(m) / F.col("n_words")).alias(f"{m}_loss") for m in ("target", "corpus")))
+    return (found.select("doc_id", "n_words", loss("target"), loss("corpus"))
             .withColumn("difference", F.col("target_loss") - F.col("corpus_loss")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import stored
 from parcelpulse.llm.decontamination import benchmark_leaks
-from parcelpulse.llm.lm_scoring import fit_models, score_documents
+from parcelpulse.llm.lm_scoring import score_documents
 from parcelpulse.llm.minhash_dedup import near_duplicates
 from parcelpulse.llm.packing import pack_documents
 from parcelpulse.llm.personal_data import BASE_KINDS, find_personal_data
@@ -66,7 +66,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
     # so few ids go to every executor, and the texts stay where they are
     good = F.broadcast(good) if good.count() <= 2_000_000 else good
-    return score_documents(docs, fit_models(docs.join(good, "doc_id", "left")))
+    return score_documents(docs.join(good, "doc_id", "left"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from parcelpulse.llm.lm_scoring import PAIR_WEIGHT, fit_models, score_documents
+from parcelpulse.llm.lm_scoring import PAIR_SMOOTHING, score_documents
 
 from .rows import documents
 
@@ -17,33 +17,31 @@ TARGET = [0, 2]
 
 
 def expected_losses(text: str) -> list[float]:
-    losses = []
     split = [(t or "").lower().split() for t in TEXTS]
     tables = [Counter(), Counter()]
     for k, words in enumerate(split):
-        for entry in [*words, *zip(words[:-1], words[1:])]:
+        for entry in [*words, *zip(words, [*words[1:], None])]:
             tables[1][entry] += 1
             tables[0][entry] += k in TARGET
-    vocabulary = {e for e in tables[1] if isinstance(e, str)}
+    distinct = len({e for e in tables[1] if isinstance(e, str)})
     sizes = [sum(len(w) for k, w in enumerate(split) if k in TARGET), sum(map(len, split))]
+    losses = []
     for table, size in zip(tables, sizes):
-        scale = sizes[0] / size
-        n = {e: c * scale for e, c in table.items()}
+        n = {e: c * sizes[0] / size for e, c in table.items()}
         words, loss = text.lower().split(), 0.0
-        for before, word in zip([None, *words], words):
-            alone = (n.get(word, 0) + 1) / (sizes[0] + len(vocabulary) + 1)
-            pair = n.get((before, word), 0) / max(n.get(before, 0), 1e-9)
-            loss -= math.log((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * min(pair, 1))
+        for word, after in zip(words, [*words[1:], None]):
+            alone = (n[word] + 1) / (sizes[0] + distinct)
+            following = (n[word, after] + PAIR_SMOOTHING) / (n[word] + PAIR_SMOOTHING * distinct)
+            loss -= (math.log(alone) + math.log(following)) / 2
         losses.append(loss / len(words))
     return losses
 
 
-@pytest.mark.parametrize("frequent_share", [0, 0.2, 2])
+@pytest.mark.parametrize("frequent_share", [0, 0.1, 2])
 def test_losses_equal_counting_by_hand(spark, frequent_share):
     """The same losses whether all entries, some or none are sent to every executor."""
     docs = documents(spark, TEXTS)
-    models = fit_models(docs.withColumn("is_target", F.col("doc_id").isin(TARGET)), frequent_share)
-    found = {r.doc_id: r for r in score_documents(docs, models).collect()}
+    found = {r.doc_id: r for r in score_documents(docs.withColumn("is_target", F.col("doc_id").isin(TARGET)), frequent_share).collect()}
     for k, text in enumerate(TEXTS):
         if text:
             target, corpus = expected_losses(text)
@@ -57,24 +55,23 @@ def test_losses_equal_counting_by_hand(spark, frequent_share):
 def test_rare_words_count_however_large_the_corpus_is(spark):
     filler = " ".join(["common words fill most texts"] * 250_000)
     docs = documents(spark, ["rare mark", filler, filler, filler, filler, "rare mark", "other thing", "other thing"])
-    found = {r.doc_id: r.difference for r in score_documents(docs, fit_models(docs.withColumn("is_target", F.col("doc_id") == 0))).collect()}
+    found = {r.doc_id: r.difference for r in score_documents(docs.withColumn("is_target", F.col("doc_id") == 0)).collect()}
     assert found[5] < found[6] - 0.5
 
 
 def test_no_target_and_no_rows(spark):
     docs = documents(spark, ["a b a b"])
-    models = fit_models(docs.withColumn("is_target", F.lit(None).cast("boolean")))
-    assert all(math.isfinite(r.difference) for r in score_documents(docs, models).collect())
-    none = documents(spark, [])
-    assert score_documents(none, fit_models(none.withColumn("is_target", F.lit(True)))).collect() == []
+    assert all(math.isfinite(r.difference) for r in score_documents(docs.withColumn("is_target", F.lit(None).cast("boolean"))).collect())
+    for texts in ([], [None, "", " \n"]):
+        none = score_documents(documents(spark, texts).withColumn("is_target", F.lit(True))).collect()
+        assert [r.difference for r in none] == [None] * len(texts)
 
 
 def test_ranks_held_out_good_documents_before_others(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
-    labelled = docs.join(labels, "doc_id", "left")
-    models = fit_models(labelled.withColumn("is_target", (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0)))
-    scored = score_documents(docs, models).join(labels, "doc_id").where("doc_id % 2 = 1 and difference is not null").collect()
+    labelled = docs.join(labels, "doc_id", "left").withColumn("is_target", (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0))
+    scored = score_documents(labelled.drop("quality")).join(labels, "doc_id").where("doc_id % 2 = 1 and difference is not null").collect()
     good, bad = ([r.difference for r in scored if r.quality == q] for q in (1, 0))
     wins = sum(g < b for g in good for b in bad) / (len(good) * len(bad))
-    assert wins > 0.85
+    assert wins > 0.85, wins
