@@ -30,6 +30,8 @@ FREQUENT_SHARE = 2e-6
 PAIR_SMOOTHING = 0.1
 #: Ranges of hashes that are worked off one after the other.
 RANGES = 3
+#: Ids of target documents that are sent to every executor at most.
+MOST_SENT = 2_000_000
 #: Occurrences that a task sums up before it hands them on.
 _HELD = 3_000_000
 _ROOT = np.uint64(0x9E3779B97F4A7C15)
@@ -114,7 +116,7 @@ class Sizes:
     @property
     def unseen(self) -> float:
         """Loss of a word that never occurs after one that never occurs."""
-        return float(np.log(self.target + self.distinct) + np.log(self.distinct)) / 2
+        return float(np.log(self.target + self.distinct) + np.log(self.distinct)) / 2 if self.distinct else 0.0
 
 
 def _frequent(docs: DataFrame, share: float) -> tuple[Sizes, tuple[np.ndarray, ...]]:
@@ -151,16 +153,19 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def score_documents(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """Score each document by its mean loss per word in the model of the target documents and in that of all.
 
-    Takes doc_id, text and is_target (null: false), read from stored files; returns doc_id, n_words, target_loss,
-    corpus_loss (nats per word) and difference (target less corpus: the lower, the more the text is like the target). Case
-    of A-Z does not count. A document without words (null and empty texts too) has null losses, an empty table gives no
+    Takes doc_id and text, read from stored files, and the doc_id of the target documents; returns doc_id, n_words,
+    target_loss, corpus_loss (nats per word) and difference (target less corpus: the lower, the more the text is like the
+    target). Case of A-Z does not count. A document without words (null and empty texts too) has null losses, an empty table gives no
     rows, repeated and missing ids keep a row each, and further columns are ignored. ``frequent_share`` only decides which
     entries are sent to every executor, never a result.
     """
-    docs = numbered(docs.select("doc_id", "text", F.col("is_target").cast("boolean").alias("is_target")))
+    target = stored(target.select("doc_id", F.lit(True).alias("is_target")).distinct())
+    # few ids go to every executor, and the texts stay where they are
+    target = F.broadcast(target) if target.count() <= MOST_SENT else target
+    docs = numbered(docs.select("doc_id", "text")).join(target, "doc_id", "left")
     sizes, frequent = _frequent(docs, frequent_share)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 

@@ -62,11 +62,7 @@ def token_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document looks like those labelled good, against the corpus as a whole."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    # so few ids go to every executor, and the texts stay where they are
-    good = F.broadcast(good) if good.count() <= 2_000_000 else good
-    return score_documents(docs.join(good, "doc_id", "left"))
+    return score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where("quality = 1"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

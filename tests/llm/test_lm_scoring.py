@@ -41,7 +41,7 @@ def expected_losses(text: str) -> list[float]:
 def test_losses_equal_counting_by_hand(spark, frequent_share):
     """The same losses whether all entries, some or none are sent to every executor."""
     docs = documents(spark, TEXTS)
-    found = {r.doc_id: r for r in score_documents(docs.withColumn("is_target", F.col("doc_id").isin(TARGET)), frequent_share).collect()}
+    found = {r.doc_id: r for r in score_documents(docs, docs.where(F.col("doc_id").isin(TARGET)), frequent_share).collect()}
     for k, text in enumerate(TEXTS):
         if text:
             target, corpus = expected_losses(text)
@@ -55,23 +55,23 @@ def test_losses_equal_counting_by_hand(spark, frequent_share):
 def test_rare_words_count_however_large_the_corpus_is(spark):
     filler = " ".join(["common words fill most texts"] * 250_000)
     docs = documents(spark, ["rare mark", filler, filler, filler, filler, "rare mark", "other thing", "other thing"])
-    found = {r.doc_id: r.difference for r in score_documents(docs.withColumn("is_target", F.col("doc_id") == 0)).collect()}
+    found = {r.doc_id: r.difference for r in score_documents(docs, docs.where("doc_id = 0")).collect()}
     assert found[5] < found[6] - 0.5
 
 
 def test_no_target_and_no_rows(spark):
     docs = documents(spark, ["a b a b"])
-    assert all(math.isfinite(r.difference) for r in score_documents(docs.withColumn("is_target", F.lit(None).cast("boolean"))).collect())
+    assert all(math.isfinite(r.difference) for r in score_documents(docs, docs.where("false")).collect())
     for texts in ([], [None, "", " \n"]):
-        none = score_documents(documents(spark, texts).withColumn("is_target", F.lit(True))).collect()
+        docs = documents(spark, texts)
+        none = score_documents(docs, docs).collect()
         assert [r.difference for r in none] == [None] * len(texts)
 
 
 def test_ranks_held_out_good_documents_before_others(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", "quality")
-    labelled = docs.join(labels, "doc_id", "left").withColumn("is_target", (F.col("quality") == 1) & (F.col("doc_id") % 2 == 0))
-    scored = score_documents(labelled.drop("quality")).join(labels, "doc_id").where("doc_id % 2 = 1 and difference is not null").collect()
+    scored = score_documents(docs, labels.where("quality = 1 and doc_id % 2 = 0")).join(labels, "doc_id").where("doc_id % 2 = 1 and difference is not null").collect()
     good, bad = ([r.difference for r in scored if r.quality == q] for q in (1, 0))
     wins = sum(g < b for g in good for b in bad) / (len(good) * len(bad))
     assert wins > 0.85, wins

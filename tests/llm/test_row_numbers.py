@@ -6,7 +6,6 @@ import random
 from itertools import count
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from parcelpulse.llm import decontamination, license_scan, lm_scoring, minhash_dedup, suffix_dedup
@@ -58,7 +57,7 @@ def _results(spark, folder):
         "repeats": suffix_dedup.remove_repeats(docs, 256),
         "quotes": decontamination.benchmark_leaks(docs, benchmark),
         "licences": license_scan.scan_licenses(docs.selectExpr("text", "concat(source, '/', doc_id) as path", "doc_id as row")),
-        "likeness": lm_scoring.score_documents(docs.withColumn("is_target", F.col("doc_id") < 50))
+        "likeness": lm_scoring.score_documents(docs, docs.where("doc_id < 50"))
         .selectExpr("doc_id", "n_words", "round(difference, 6)"),
     }
     found = {name: sorted(map(str, df.collect())) for name, df in results.items()}
