@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ FREQUENT_SHARE = 2e-6
 #: Added to the count of every pair that could follow a word.
 PAIR_SMOOTHING = 0.1
 #: Ranges of hashes that are worked off one after the other.
-RANGES = 3
+RANGES = 2
 #: Ids of target documents that are sent to every executor at most.
 MOST_SENT = 2_000_000
 #: Occurrences that a task sums up before it hands them on.
@@ -51,12 +52,20 @@ def _entries(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([words | one, pairs & ~one]).view(np.int64), np.concatenate([owner, owner]), sizes
 
 
-def _found(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys stand in a sorted array, and where."""
-    if not len(known):
-        return np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return known[at] == keys, at
+def _finder(known: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that tells which keys stand in a sorted array, and where."""
+    shift = np.uint64(64 - 23)
+    near = np.zeros(1 << 23, dtype=bool)  # spares most keys the search
+    near[known.view(np.uint64) >> shift] = True
+
+    def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        some = np.flatnonzero(near[keys.view(np.uint64) >> shift])
+        at = np.searchsorted(known, keys[some])
+        hit = np.append(known, 0)[at] == keys[some]
+        hit &= at < len(known)
+        return some[hit], at[hit]
+
+    return find
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,12 +80,19 @@ def _is_target(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("is_target").fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
 
 
-def _counted(docs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Occurrences (n) per key in all documents and in the target ones, of those that ``choose`` takes from a task's sums."""
+def _counted(docs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], only: Broadcast | None = None) -> DataFrame:
+    """Occurrences (n) per key in all documents and in the target ones, of those that ``choose`` takes from a task's sums.
+
+    With ``only``, sorted keys, no others are counted.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        find = only and _finder(only.value)
         for batch in text_slices(batches, "text"):
             keys, owner, _ = _entries(as_bytes(batch.column("text")))
+            if find:
+                some, _ = find(keys)
+                keys, owner = keys[some], owner[some]
             held.append((keys, _is_target(batch)[owner]))
             size += len(keys)
             if size >= _HELD:
@@ -126,12 +142,12 @@ def _frequent(docs: DataFrame, share: float) -> tuple[Sizes, tuple[np.ndarray, .
     is_word = F.col("key").bitwiseAND(1) == 1
     total = words.where(is_word).agg(F.sum("n_target").alias("target"), F.sum("n").alias("corpus"), F.count("*").alias("distinct")).first()
     if not total["distinct"]:
-        return Sizes(0, 0, 0), ()
+        return Sizes(0, 0, 0), (np.empty(0, np.int64), np.empty(0), np.empty(0))
     sizes = Sizes(**total.asDict())
     pairs = np.sort(words.where(~is_word & (F.col("n") >= share / 2 * sizes.corpus)).select("key").toArrow().column("key").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(pairs)
     tables = [words.where(is_word & (F.col("n") >= share * sizes.corpus)),
-              *([_counted(docs, lambda keys, n: _found(keys, shared.value)[0])] if len(pairs) else [])]
+              *([_counted(docs, lambda keys, n: n > 0, shared)] if len(pairs) else [])]
     keys, n, n_target = (np.concatenate(c) for c in zip(*([t.column(c).to_numpy() for c in ("key", "n", "n_target")]
                                                          for t in (table.toArrow() for table in tables))))
     order = np.argsort(keys)
@@ -171,11 +187,13 @@ def score_documents(docs: DataFrame, target: DataFrame, frequent_share: float =
 
     def spread(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         """Each document's other entries in one range of keys; ``times`` is even for target documents."""
+        find = _finder(shared.value[0])
         for batch in text_slices(batches, "text"):
             keys, owner, _ = _entries(as_bytes(batch.column("text")))
             some = (keys.view(np.uint64) >> np.uint64(40)) % np.uint64(RANGES) == part
             keys, owner = keys[some], owner[some]
-            rare = ~_found(keys, shared.value[0])[0]
+            rare = np.ones(len(keys), dtype=bool)
+            rare[find(keys)[0]] = False
             keys, owner = keys[rare], owner[rare]
             order, starts, times = _runs(mixed(keys.view(np.uint64) + owner.astype(np.uint64)))
             one = order[starts]
@@ -195,10 +213,11 @@ def score_documents(docs: DataFrame, target: DataFrame, frequent_share: float =
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's number of words and what its frequent entries add."""
+        find = _finder(shared.value[0])
         for batch in text_slices(batches, "text"):
             keys, owner, words = _entries(as_bytes(batch.column("text")))
-            often, at = _found(keys, shared.value[0]) if shared.value else (np.zeros(0, bool), np.zeros(0, np.int64))
-            gains = [np.bincount(owner[often], g[at[often]], len(words)).astype(float) for g in shared.value[1:]] or [np.zeros(len(words))] * 2
+            often, at = find(keys)
+            gains = [np.bincount(owner[often], g[at], len(words)).astype(float) for g in shared.value[1:]]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(words), *map(pa.array, gains)],
                                              names=["row", "doc_id", "n_words", "target", "corpus"])
 
