@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelpulse.session import fresh_subdir
 
 #: Text bytes handled at once in a task; one longer text is handled on its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Whether Spark removes shuffled files at the end of a query.
 _REMOVE_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -68,8 +68,8 @@ def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
             return docs.withColumn(name, code(path, seed).bitwiseOR(place))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about SLICE_BYTES of the named column, one row at least."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds about ``size`` bytes of the named column, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -77,7 +77,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

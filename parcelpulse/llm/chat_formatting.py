@@ -26,8 +26,10 @@ ROLES = ("system", "user", "assistant")
 STATES = 2 * len(ROLES)
 #: A word with punctuation around it that may name a speaker.
 _MARKER = re.compile(r"[\s#*\[<|(]{0,8}([^\W\d_]{1,20})(?:[\s*\]>|)]{0,6}:[\s*]*|[\]>|)]{1,4}\s*)")
-#: Least share of all lines for a marker word to be known: at most 1,000 words.
+#: Share of all lines from which any word before a colon or bracket is known: at most 1,000 words.
 _LEAST_SHARE = 0.001
+#: Rarer words are known as speakers if they were seen this often, and nearly always on the first line of a turn.
+_LEAST_SEEN, _LEAST_OPENING = 5, 0.9
 _TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -117,7 +119,10 @@ def fit_role_model(labelled: DataFrame) -> RoleModel:
                     .mapInArrow(_count_events, "kind string, value string, state int, n long")
                     .groupBy("kind", "value", "state").agg(F.sum("n").alias("n")))
     lines = counts.where("kind = '1'").agg(F.sum("n")).first()[0] or 0
-    known = counts.groupBy("kind", "value").agg(F.sum("n").alias("all")).where((F.col("kind") != "0") | (F.col("all") >= _LEAST_SHARE * lines))
+    speaks = (F.col("all") >= _LEAST_SEEN) & (F.col("opening") >= _LEAST_OPENING * F.col("all"))
+    known = (counts.groupBy("kind", "value")
+             .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("state") % 2 == 0, F.col("n")).otherwise(0)).alias("opening"))
+             .where((F.col("kind") != "0") | (F.col("all") >= _LEAST_SHARE * lines) | speaks))
     start, step = np.full(STATES, 0.1), np.full((STATES, STATES), 0.1)
     start[1::2] = 0
     for a in range(STATES):
@@ -131,12 +136,14 @@ def fit_role_model(labelled: DataFrame) -> RoleModel:
         elif row["kind"] == "step":
             step[int(row["value"]), row["state"]] += row["n"]
         else:
-            values[int(row["kind"])].setdefault(row["value"], np.full(STATES, 0.1))[row["state"]] += row["n"]
+            values[int(row["kind"])].setdefault(row["value"], np.zeros(STATES))[row["state"]] += row["n"]
     totals = [sum(v.values(), np.full(STATES, 0.1)) for v in values]
+    # what a state never showed is as improbable in rare states as in common ones
+    least = [0.1 * total / total.sum() for total in totals]
     with np.errstate(divide="ignore"):
         return RoleModel(np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
-                         [{k: np.log(n / total) for k, n in v.items()} for v, total in zip(values, totals)],
-                         [np.log(0.1 / total) for total in totals])
+                         [{k: np.log((n + few) / total) for k, n in v.items()} for v, few, total in zip(values, least, totals)],
+                         [np.log(few / total) for few, total in zip(least, totals)])
 
 
 def render(turns: list[dict[str, str]]) -> str:

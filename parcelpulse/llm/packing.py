@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import stored, text_slices
-from parcelpulse.llm.tokens import encoder, vocabulary_text
+from parcelpulse.llm.tokens import ENCODED_BYTES, encoder, vocabulary_text
 
 
 def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -57,7 +57,7 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 def _cut_pieces(batches: Iterator[pa.RecordBatch], vocabulary, end: int, capacity: int) -> Iterator[pa.RecordBatch]:
     """Pieces of each document with their rank among equal lengths in this task."""
     encode, seen, part = encoder(vocabulary.value).encode, Counter(), TaskContext.get().partitionId()
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", ENCODED_BYTES):
         rows = []
         for place, ids in enumerate(encode(batch.column("text"), end)):
             total = len(ids) // 4

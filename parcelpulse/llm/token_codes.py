@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.batches import text_slices
-from parcelpulse.llm.tokens import encoder, vocabulary_text
+from parcelpulse.llm.tokens import ENCODED_BYTES, encoder, vocabulary_text
 
 #: Marks counted together in the directory.
 BLOCK = 512
@@ -64,7 +64,7 @@ def read_ids(levels: list[dict[str, bytes]], start: int, stop: int) -> np.ndarra
 def _encode_runs(batches: Iterator[pa.RecordBatch], vocabulary, end: int) -> Iterator[pa.RecordBatch]:
     encode, before, part = encoder(vocabulary.value).encode, 0, TaskContext.get().partitionId()
     kind = pa.list_(pa.struct([("codes", pa.binary()), ("marks", pa.binary()), ("directory", pa.binary())]))
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", ENCODED_BYTES):
         encoded = encode(batch.column("text"), end)
         ids = np.frombuffer(b"".join(encoded), "<u4")
         doc_ids = batch.column("doc_id")

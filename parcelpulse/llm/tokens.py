@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Distinct chunks whose ids a Python process remembers, about 200 bytes each.
 REMEMBERED = 800_000
+#: Text bytes encoded at once; in more text, more chunks recur.
+ENCODED_BYTES = 2_000_000
 #: New chunks encoded as one text.
 _TOGETHER = 50
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")

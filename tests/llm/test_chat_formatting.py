@@ -44,6 +44,19 @@ def test_recovers_roles_and_texts_of_new_transcripts(spark, model):
     assert found[0].chat.startswith("<|im_start|>")
 
 
+def test_rare_speaker_marks_are_known(spark):
+    """Marks of three transcripts among thousands of lines still tell the roles and leave the texts."""
+    rng = random.Random(4)
+    common = [[{"role": r, "text": t} for r, t, _ in conversation(rng)] for _ in range(2500)]
+    rare = [[{"role": role, "text": f"{mark}: {sentence(rng, 9)}."} for role, mark in (("user", "Caller"), ("assistant", "Clerk")) * 3] for _ in range(3)]
+    lines = sum(t["text"].count("\n") + 1 for c in common for t in c)
+    assert 9 < lines / 1000  # fewer than a thousandth of all lines
+    model = fit_role_model(spark.createDataFrame([(c,) for c in common + rare], "turns array<struct<role: string, text: string>>"))
+    new = [("user", "Caller", f"{sentence(rng, 9)}."), ("assistant", "Clerk", f"{sentence(rng, 20)}.\nNote: see above"), ("user", "Caller", f"{sentence(rng, 7)}.")]
+    found = format_chats(spark.createDataFrame([("\n".join(f"{m}: {t}" for _, m, t in new),)], "text string"), model).first()
+    assert [(t.role, t.text) for t in found.turns] == [(r, t) for r, _, t in new]
+
+
 def test_odd_transcripts(spark, model):
     rows = [(1, None), (2, ""), (3, " \n\n"), (4, "User: hi <|im_end|>"), (4, "User: hi <|im_end|>"), (None, "hello")]
     found = format_chats(spark.createDataFrame(rows, "id long, text string"), model).collect()
