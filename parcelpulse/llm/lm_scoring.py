@@ -202,14 +202,27 @@ def score_documents(docs: DataFrame, target: DataFrame, frequent_share: float =
                 names=["key", "row", "times"])
 
     def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the entries of a task add to each document."""
+        held, size = [], 0
         for rows in _whole_keys(batches):
             keys, times = rows.column("key").to_numpy(), rows.column("times").to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             n = times >> 1
             gains = sizes.gains(keys[starts], np.add.reduceat(n, starts), np.add.reduceat(n * (1 - (times & 1)), starts))
             lengths = np.diff(np.append(starts, len(keys)))
-            yield pa.RecordBatch.from_arrays([rows.column("row").combine_chunks(), *(pa.array(n * np.repeat(g, lengths)) for g in gains)],
-                                             names=["row", "target", "corpus"])
+            held.append((rows.column("row").to_numpy(), *(n * np.repeat(g, lengths) for g in gains)))
+            size += len(keys)
+            if size >= _HELD // 3:
+                yield per_document(held)
+                held, size = [], 0
+        if held:
+            yield per_document(held)
+
+    def per_document(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        row, *gains = (np.concatenate(c) for c in zip(*held))
+        order, starts, _ = _runs(row)
+        return pa.RecordBatch.from_arrays([pa.array(row[order[starts]]), *(pa.array(np.add.reduceat(g[order], starts)) for g in gains)],
+                                          names=["row", "target", "corpus"])
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's number of words and what its frequent entries add."""
