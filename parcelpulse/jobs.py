@@ -377,7 +377,7 @@ def key_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = findings.key_findings(
         late_delivery_share(spark, data_dir), review_stats(spark, data_dir), low_review_chi_square(spark, data_dir),
         repeat_rate_by_experience(spark, data_dir), avg_cohort_retention(spark, data_dir), top_categories(spark, data_dir))
-    return reports.write_output(found, f"{_report_dir(spark, 'key_findings_report', data_dir)}/key_findings")
+    return reports.write_output(found, f"{_report_dir(spark, 'key_findings')}/key_findings")
 
 
 def repeat_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
