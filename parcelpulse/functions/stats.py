@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
+_BETA = "org.apache.commons.math3.special.Beta"
 
 
 def erfc(x: Column) -> Column:
@@ -31,3 +32,12 @@ def chi_square_upper_tail(statistic: Column, dof: Column) -> Column:
         (dof.cast("double") / 2.0), (statistic.cast("double") / 2.0),
     ).cast("double")
     return F.when((dof > 0) & statistic.isNotNull(), q)
+
+
+def binomial_upper_tail(successes: str | Column, trials: str | Column, chance: Column) -> Column:
+    """P(X >= successes) for a binomial variable, through the regularized incomplete beta function."""
+    k = F.col(successes) if isinstance(successes, str) else successes
+    n = F.col(trials) if isinstance(trials, str) else trials
+    tail = F.try_reflect(F.lit(_BETA), F.lit("regularizedBeta"), chance.cast("double"),
+                         k.cast("double"), (n - k + 1).cast("double")).cast("double")
+    return F.when(k <= 0, F.lit(1.0)).otherwise(tail)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
-from parcelpulse.plans import facts, findings
+from parcelpulse.plans import facts, findings, hotspots
 from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
-from parcelpulse.plans import reports
+from parcelpulse.plans import promises, reports
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
 from parcelpulse.plans import risk, sellers
@@ -422,3 +422,40 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for orders that were late before they arrived, from the order stream."""
     return alerts.overdue_order_alerts(spark, table_path(data_dir, ORDERS), fresh_subdir(spark, "stream-overdue-alerts"))
+
+
+def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders underway and overdue at the end of each day."""
+    return dlv.delivery_backlog(_t(spark, data_dir).orders)
+
+
+def late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers, states, categories, months and their pairs whose orders are late too often to be chance."""
+    t, folder = _t(spark, data_dir), _report_dir(spark, "late_hotspots")
+    groups = reports.write_output(
+        hotspots.late_groups(_clean(t), t.customers, t.lines, t.products, t.categories), f"{folder}/groups")
+    return hotspots.late_hotspots(groups)
+
+
+def late_delivery_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later revenue lost per person when the first delivery is late, with a margin of error."""
+    t = _t(spark, data_dir)
+    return ret.late_delivery_cost(_clean_in_file_order(t), t.customers, t.lines)
+
+
+def next_purchase_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people buy next after a purchase in each category."""
+    t = _t(spark, data_dir)
+    return cat.next_purchase_categories(_clean_in_file_order(t), t.customers, t.lines, t.products, t.categories)
+
+
+def delivery_date_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how long deliveries take and promise a date for the orders of the latest months; saves the model and its quality."""
+    t, folder = _t(spark, data_dir), _report_dir(spark, "delivery_date_promises")
+    features = reports.write_output(risk.purchase_features(t.orders, t.lines, t.customers, t.products), f"{folder}/features")
+    cutoff = risk.scoring_start(t.orders)
+    model = promises.fit_promises(features, cutoff)
+    model.save(f"{folder}/model")
+    promised = reports.write_output(promises.delivery_date_promises(features, cutoff, model), f"{folder}/promises")
+    reports.write_output(promises.promise_quality(promised, features), f"{folder}/quality")
+    return promised

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,18 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def nulls_last(c: Column, fill: Column) -> list[Column]:
     """Sort expressions placing NULL after every value: (is NULL, value or fill)."""
     return [c.isNull(), F.coalesce(c, fill)]
+
+
+def following_rows(df: DataFrame, key: str, part: str, order: Sequence[str], value: str) -> DataFrame:
+    """Pairs ``(value, next_value)`` of rows that follow one another within a key, sorted by ``order``.
+
+    ``part`` cuts a key's rows into consecutive parts (the day of a time, say), and must rise with ``order``. Rows
+    are sorted within a part only; the parts are then linked by their first and last rows, so a key with very
+    many rows is spread over tasks. A NULL key is a key of its own.
+    """
+    place = F.struct(*order)
+    inside = df.select(value, F.lead(value).over(Window.partitionBy(key, part).orderBy(*order)).alias(f"next_{value}"))
+    ends = df.groupBy(key, part).agg(F.min_by(value, place).alias("_first"), F.max_by(value, place).alias("_last"))
+    across = ends.select(F.col("_last").alias(value),
+                         F.lead("_first").over(Window.partitionBy(key).orderBy(part)).alias(f"next_{value}"))
+    return inside.unionAll(across).where(F.col(f"next_{value}").isNotNull())

@@ -132,3 +132,16 @@ def stratified_odds_ratio(df: DataFrame, strata: list[str], exposed: str, outcom
             .select("strata", "n", F.expr("try_divide(a * d, b * c)").alias("crude_odds_ratio"),
                     F.expr("try_divide(agree, differ)").alias("odds_ratio"), "statistic",
                     chi_square_upper_tail(F.col("statistic"), F.lit(1)).alias("p_value")))
+
+
+def false_discovery_adjusted(tests: DataFrame, p: str, weight: str) -> DataFrame:
+    """Add ``adjusted_p``, Benjamini and Hochberg's correction for having made many tests.
+
+    A row stands for ``weight`` tests with the same p-value. Pass one row per distinct outcome: the windows order the
+    whole table, which must therefore be far smaller than the number of tests.
+    """
+    upwards = Window.orderBy(p)  # equal p-values share their rank
+    downwards = Window.orderBy(F.desc(p))
+    level = F.col(p) * F.sum(weight).over(Window.partitionBy()) / F.sum(weight).over(upwards)
+    return (tests.withColumn("_level", level)
+            .withColumn("adjusted_p", F.least(F.min("_level").over(downwards), F.lit(1.0))).drop("_level"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpulse.functions.labels import LATE, percent_text
-from parcelpulse.functions.times import coerce_timestamp, month_start
+from parcelpulse.functions.labels import DELIVERED, LATE, percent_text
+from parcelpulse.functions.times import coerce_timestamp, month_start, utc_date
 from parcelpulse.operators.distribution import equal_width_histogram
 from parcelpulse.plans.orders import (
     DELIVERED_AT,
@@ -128,3 +128,34 @@ def late_delivery_causes(clean: DataFrame, lines: DataFrame) -> DataFrame:
                  mean_days(approved, carrier).alias("mean_handover_days"),
                  mean_days(carrier, DELIVERED_AT).alias("mean_transit_days"),
                  mean_days(PURCHASED_AT, ESTIMATED_AT).alias("mean_promised_days")))
+
+
+def delivery_backlog(orders: DataFrame) -> DataFrame:
+    """Day by day, orders bought and delivered, and how many were underway or overdue when the day ended.
+
+    An order only changes these numbers on a few days, so each one gives its changes and the running sum goes over one
+    row per day. Canceled and unavailable orders are left out, and delivered ones that lack their delivery time.
+    """
+    delivered = F.col(DELIVERED_AT)
+    kept = typed_orders(orders, (PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT)).where(
+        F.col(PURCHASED_AT).isNotNull() & ~F.col("order_status").isin("canceled", "unavailable")
+        & ((F.col("order_status") != DELIVERED) | delivered.isNotNull()))
+    bought, arrived = utc_date(PURCHASED_AT), utc_date(DELIVERED_AT)
+    # Overdue from the first day that ends 24 hours or more after the estimated time.
+    overdue = F.greatest(bought, F.date_add(utc_date(F.col(ESTIMATED_AT) - F.expr("interval 1 microsecond")), 1))
+    overdue = F.when(F.col(ESTIMATED_AT).isNotNull() & (delivered.isNull() | (overdue < arrived)), overdue)
+
+    def change(day: Column, **counts: int) -> Column:
+        return F.struct(day.alias("day"), *(F.lit(counts.get(c, 0)).alias(c) for c in ("bought", "arrived", "open", "late")))
+
+    changes = kept.select(F.inline(F.array(
+        change(bought, bought=1, open=1), change(arrived, arrived=1),
+        change(F.when(delivered.isNotNull(), F.greatest(bought, arrived)), open=-1),
+        change(overdue, late=1), change(F.when(overdue.isNotNull(), arrived), late=-1))))
+    days = changes.where("day is not null").groupBy("day").agg(*(F.sum(c).alias(c) for c in ("bought", "arrived", "open", "late")))
+    span = days.where("bought > 0").agg(F.min("day").alias("_from"), F.max("day").alias("_to")).where("_from is not null")
+    calendar = span.select(F.explode(F.sequence("_from", "_to")).alias("day"))
+    so_far = Window.orderBy("day")
+    return calendar.join(days, "day", "left").select(
+        "day", F.coalesce("bought", F.lit(0)).alias("purchased_orders"), F.coalesce("arrived", F.lit(0)).alias("delivered_orders"),
+        F.sum("open").over(so_far).alias("open_orders"), F.sum("late").over(so_far).alias("overdue_orders"))

@@ -122,3 +122,33 @@ def repeat_purchase_timing(spans: DataFrame) -> DataFrame:
 def repeat_timing_test(spans: DataFrame) -> DataFrame:
     """Log-rank test of the two curves, people with a late first delivery as x."""
     return log_rank_test(spans, "first_late_delivery", "days", LATE, ON_TIME)
+
+
+def late_delivery_cost(clean: DataFrame, customers: DataFrame, lines: DataFrame, days: int = 365) -> DataFrame:
+    """How much less people spend in the ``days`` after a first delivery that was late, with a 95 % margin.
+
+    Only people who could be watched for so long count. Few people order again, so lines are joined to those later
+    orders alone, and summed per person.
+    """
+    span = F.make_dt_interval(days=F.lit(days))
+    orders = (clean.where(F.col(PURCHASED_AT).isNotNull())
+              .join(customers.select("customer_id", PERSON), "customer_id")
+              .select(PERSON, "order_id", PURCHASED_AT, POS, "late_delivery"))
+    latest = orders.agg(F.max(PURCHASED_AT)).scalar()
+    people = (first_per_key(orders, [PERSON], [F.col(PURCHASED_AT), F.col(POS)], ["order_id", PURCHASED_AT, "late_delivery"])
+              .where(F.col(PURCHASED_AT) + span <= latest)
+              .select(PERSON, F.col("order_id").alias("_first"), F.col(PURCHASED_AT).alias("_since"), "late_delivery"))
+    later = (orders.drop("late_delivery", POS).join(people.drop("late_delivery"), PERSON)
+             .where((F.col("order_id") != F.col("_first")) & (F.col(PURCHASED_AT) <= F.col("_since") + span)))
+    spent = (later.select(PERSON, "order_id").join(lines.select("order_id", "price"), "order_id")
+             .groupBy(PERSON).agg(F.sum("price").alias("_spent")))
+    value = F.coalesce(F.col("_spent").cast("double"), F.lit(0.0))
+    groups = people.join(spent, PERSON, "left").select(
+        F.when(F.col("late_delivery") == LATE, value).alias("late"), F.when(F.col("late_delivery") != LATE, value).alias("other"))
+    sums = groups.agg(*(f(c).alias(f"{c}_{name}") for c in ("late", "other")
+                        for name, f in (("people", F.count), ("mean", F.avg), ("variance", F.var_samp))))
+    loss = F.col("other_mean") - F.col("late_mean")
+    margin = 1.96 * F.sqrt(F.try_divide("late_variance", "late_people") + F.try_divide("other_variance", "other_people"))
+    return sums.select("late_people", "other_people", "late_mean", "other_mean", loss.alias("loss_per_person"),
+                       (loss - margin).alias("loss_low"), (loss + margin).alias("loss_high"),
+                       (loss * F.col("late_people")).alias("total_loss"))
