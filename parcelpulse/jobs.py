@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelpulse.plans import categories as cat
 from parcelpulse.plans import cohorts as coh
 from parcelpulse.plans import delivery as dlv
-from parcelpulse.plans import facts, findings, hotspots
+from parcelpulse.plans import facts, hotspots
 from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
 from parcelpulse.plans import promises, reports
@@ -374,10 +374,7 @@ def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the study's headline numbers, each with its value and readable text; return them."""
-    found = findings.key_findings(
-        late_delivery_share(spark, data_dir), review_stats(spark, data_dir), low_review_chi_square(spark, data_dir),
-        repeat_rate_by_experience(spark, data_dir), avg_cohort_retention(spark, data_dir), top_categories(spark, data_dir))
-    return reports.write_output(found, f"{_report_dir(spark, 'key_findings')}/key_findings")
+    return reports.key_findings_report(spark, data_dir, _report_dir(spark, "key_findings"))
 
 
 def repeat_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:

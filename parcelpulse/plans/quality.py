@@ -87,20 +87,31 @@ def has_missing(tables: Mapping[str, DataFrame], names=NULL_CHECKED) -> DataFram
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """(table, column position, column, NULL cells) for every column, one scan."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
-    items = [(c, {"column_position": F.lit(i + 1), "n_missing": F.col(f"_n{i}")})
+    items = [(c, {"column_position": F.lit(i + 1), "null_count": F.col(f"_n{i}")})
              for i, c in enumerate(df.columns)]
     return _stack(row, items, "column_name").select(
         F.lit(table_name).alias("table_name"), "column_position", "column_name",
-        F.col("n_missing").cast("bigint"))
+        F.col("null_count").cast("bigint"))
 
 
 def missing_by_column(tables: Mapping[str, DataFrame], names=NULL_CHECKED, top: int = 10) -> DataFrame:
     """Per checked table, its ``top`` columns by NULL count (ties by position), no padding."""
-    counts = _union([null_counts(tables[n], n) for n in names])
+    return most_missing(_union([null_counts(tables[n], n) for n in names]), names, top)
+
+
+def most_missing(counts: DataFrame, names=NULL_CHECKED, top: int = 10) -> DataFrame:
+    """The same ranking from NULL counts per column, such as a table profile holds."""
     rank = F.row_number().over(Window.partitionBy("table_name").orderBy(
-        F.col("n_missing").desc(), F.col("column_position").asc()))
-    return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
-            .select("table_name", "rank", "column_name", "n_missing"))
+        F.col("null_count").desc(), F.col("column_position").asc()))
+    return (counts.where(F.col("table_name").isin(*names))
+            .withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
+            .select("table_name", "rank", "column_name", F.col("null_count").alias("n_missing")))
+
+
+def any_missing(counts: DataFrame, names=NULL_CHECKED) -> DataFrame:
+    """Whether each checked table holds any NULL cell, from NULL counts per column."""
+    return (counts.where(F.col("table_name").isin(*names))
+            .groupBy("table_name").agg(F.bool_or(F.col("null_count") > 0).alias("any_missing")))
 
 
 def orphan_keys_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

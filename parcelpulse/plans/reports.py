@@ -20,6 +20,7 @@ from parcelpulse.plans import orders as ords
 from parcelpulse.plans import quality as qa
 from parcelpulse.plans import retention as ret
 from parcelpulse.plans import reviews as rev
+from parcelpulse.plans.findings import key_findings
 from parcelpulse.plans.orders import clean_delivered_orders
 from parcelpulse.sources.tables import ShopTables
 
@@ -131,11 +132,27 @@ def order_ingest_report(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Profiling job, run before any analysis; returns the NULL ranking."""
-    tables = ShopTables.load(spark, data_dir).by_name()
-    write_output(qa.table_profile(tables), f"{out_dir}/table_profile")
-    write_output(qa.has_missing(tables), f"{out_dir}/has_missing")
-    return write_output(qa.missing_by_column(tables), f"{out_dir}/missing_by_column")
+    """Profiling job, run before any analysis; returns the NULL ranking.
+
+    The written profile holds every column's NULL count, so the tables are read for it alone.
+    """
+    profile = write_output(qa.table_profile(ShopTables.load(spark, data_dir).by_name()), f"{out_dir}/table_profile")
+    write_output(qa.any_missing(profile), f"{out_dir}/has_missing")
+    return write_output(qa.most_missing(profile), f"{out_dir}/missing_by_column")
+
+
+def key_findings_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the results that the headline numbers come from, each once, and the numbers as text; returns these."""
+    r = _Run(spark, data_dir, out_dir)
+    cells = coh.cohort_revenue(r.clean, r.t.customers, r.t.lines)
+    pairs = cat.order_category_revenue(r.t.lines, r.t.products, r.t.categories)
+    return r.write("key_findings", key_findings(
+        r.write("late_delivery_share", dlv.late_delivery_share(r.clean)),
+        r.write("review_stats", rev.review_stats(r.scored)),
+        r.write("low_review_chi_square", rev.low_review_chi_square(r.scored)),
+        r.write("repeat_rate_by_experience", ret.repeat_rate_by_experience(r.profile)),
+        r.write("avg_cohort_retention", coh.avg_cohort_retention(coh.cohort_revenue_retention(cells))),
+        r.write("top_categories", cat.top_categories(cat.category_kpis(pairs, r.scored)))))
 
 
 REFRESH_OUTPUTS = (

@@ -36,3 +36,16 @@ def test_csv_files_with_other_column_order_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("name,id\ny,2\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv_table(spark, str(tmp_path)).collect()
+
+
+def test_csv_without_line_breaks_is_read_in_slices(spark, tmp_path):
+    (tmp_path / "l.csv").write_bytes(b"\xef\xbb\xbfid,name\r\n" + b"".join(b'%d,"n, %d"\r\n' % (i, i) for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = read_csv_table(spark, str(tmp_path), line_breaks=False)
+        assert df.rdd.getNumPartitions() > 1
+        assert {(r.id, r.name) for r in df.collect()} == {(str(i), f"n, {i}") for i in range(20_000)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(ValueError):
+        read_csv_table(spark, str(tmp_path), with_position=True, line_breaks=False)
