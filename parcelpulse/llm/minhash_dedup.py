@@ -4,10 +4,12 @@ One hash orders all shingles. It is cut into bins, and a document's signature is
 each bin; an empty bin borrows from a bin that a fixed random sequence of its own picks (optimal
 densification). Bands of the signature put documents into buckets. A bucket does not emit its
 pairs: its members are compared with a hub, as a star. Confirmed links join documents into
-components, and only buckets that still hold several components get further hubs, 16, then 4096 and
-so on, until every member was compared with all members outside its own component.
-Texts that share a common passage meet in such buckets though most differ too much. Parity bits of
-their sets, compared inside the join, bound how much two sets differ and keep these pairs from leaving it.
+components, and only buckets that still hold several components get 16 further hubs.
+Texts that share a common passage meet in such buckets though most differ too much. Those still open then are
+put into new buckets by their rarest shingles: two similar sets share one of these, while the passage, being
+frequent, is not among them. The new buckets get 1, 16, 4096 hubs and so on, until every member was compared with
+all members outside its own component. Parity bits of the sets, compared inside the join, bound how much two sets
+differ and keep most pairs from leaving it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 #: 64-bit words of parity bits per set.
 PARITY_WORDS = 8
 _PARITY_SHIFT = np.uint64(64 - (64 * PARITY_WORDS).bit_length() + 1)
+#: Slots that shingles are counted in to tell rare ones from frequent ones.
+SLOTS = 2**20
+_SLOT_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
 #: Per bin, the order in which it looks for a filled bin to borrow from.
 _DONORS = np.array([np.random.default_rng([7, b]).permutation(BINS) for b in range(BINS)])
 
@@ -84,6 +89,44 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "digest", "bands", "parity"])
 
 
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that any set similar enough has one of them among its own rarest.
+
+    Similar sets have ``percent`` of either in common, so they can't miss each other in one more than the rest. This
+    holds for any order that is the same for all sets; hashes break ties.
+    """
+    order = np.lexsort((shingles, counts[(shingles >> _SLOT_SHIFT).astype(np.int64)]))
+    return shingles[order[:len(shingles) + percent * len(shingles) // -100 + 1]]
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    for batch in text_slices(batches, "text"):
+        for shingles in shingle_sets(as_bytes(batch.column("text"))):
+            np.add.at(counts, (shingles >> _SLOT_SHIFT).astype(np.int64), 1)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The same members in buckets of their rarest shingles. One number per slot goes through the driver."""
+    members = members.select("id", "size", "root").distinct()
+    texts = texts.join(members, "id", "left_semi")
+    found = texts.mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            keys = [rarest_shingles(s, shared.value, percent).view(np.int64) for s in shingle_sets(as_bytes(batch.column("text")))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.list_(pa.int64()))], names=["id", "keys"])
+
+    buckets = stored(texts.mapInArrow(rarest, f"id {dict(texts.dtypes)['id']}, keys array<long>").select("id", F.explode("keys").alias("key")))
+    several = buckets.groupBy("key").count().where("count > 1").select("key")
+    return stored(buckets.join(several, "key").join(members, "id").select("id", "key", "size", "root"))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough; rows come sorted by hub."""
     hub, own = None, np.empty(0, np.uint64)
@@ -118,7 +161,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(buckets.join(shared, "key").select("id", "key", "size", F.col("id").alias("root")))
     texts = stored(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
                    .select(F.col("doc_id").alias("id"), "text"))
-    roots, hubs = None, 1
+    roots, hubs, split = None, 1, False
     while not members.isEmpty():
         part = F.pmod(F.xxhash64("id"), F.lit(hubs))
         stars = members.groupBy("key", part.alias("part")).agg(F.min(F.struct(*members.drop("key").columns)).alias("hub")).select("key", "hub")
@@ -143,6 +186,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         # few buckets stay open after the first round, so only their members carry parity bits
         members = stored(rest if hubs > 1 else rest.join(classes.select("id", "parity"), "id"))
         hubs *= 16 * hubs
+        if hubs > 16 and not split and not members.isEmpty():
+            members, hubs, split = _by_rare_shingles(members, texts, percent), 1, True
     owners = classes.select("digest", "id")
     if roots is not None:
         owners = (owners.join(roots.withColumnRenamed("node", "id"), "id", "left")

@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from parcelpulse.llm.components import components
-from parcelpulse.llm.minhash_dedup import near_duplicates, parity_bits
+from parcelpulse.llm.minhash_dedup import SLOTS, near_duplicates, parity_bits, rarest_shingles
 
 from .rows import WORDS, documents, sentence
 
@@ -68,6 +68,26 @@ def test_parity_bits_never_differ_more_than_the_sets():
         assert not (parity_bits(one) ^ parity_bits(one)).any()
 
 
+def test_similar_sets_share_a_rare_shingle():
+    rng = np.random.default_rng(4)
+    counts = rng.integers(0, 9, SLOTS)
+    for size in (1, 2, 3, 4, 7, 8, 100, 333):
+        for _ in range(50):
+            pool = rng.integers(0, 2**64, size + size // 3, dtype=np.uint64)
+            one, other = np.unique(pool[:size]), np.unique(pool[len(pool) - size:])
+            if 100 * len(np.intersect1d(one, other)) >= 75 * len(np.union1d(one, other)):
+                assert np.intersect1d(rarest_shingles(one, counts, 75), rarest_shingles(other, counts, 75)).size
+
+
+def test_a_common_passage_gives_no_pairs():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 2**64, 70, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(0, 2**64, 30, dtype=np.uint64)])) for _ in range(500)]
+    counts = np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
+    rare = np.concatenate([rarest_shingles(s, counts, 75) for s in sets])
+    assert len(rare) == 500 * 26 == len(np.unique(rare))
+
+
 def test_missing_ids_are_kept_and_no_rows_give_none(spark):
     rows = near_duplicates(documents(spark, ["a b", "a b", "c"], [4, None, None])).collect()
     assert len(rows) == 3
