@@ -24,7 +24,8 @@ def rule_measures(docs: DataFrame) -> DataFrame:
 
     All are counted over the whole text; a null text has no words. ``base_failed`` marks fewer than 10
     words, or over a fifth of them inside repeated five-word windows; ``failed`` also marks more than
-    one symbol per ten words, or over three repeated lines per hundred words. Input columns with these names are replaced.
+    one symbol per ten words, or over three repeated lines per hundred words. Input columns with these names are replaced,
+    and those named ``_words``, ``_lines``, ``_windows``, ``_sorted`` or ``_starts`` are dropped.
     """
     text = F.coalesce("text", F.lit(""))
     measured = (docs.withColumn("_words", F.array_remove(F.split(text, _SPACE), ""))
