@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelpulse.llm.packing import pack_documents, plan_slots
 from parcelpulse.llm.token_codes import read_ids, read_token_codes, to_levels, write_token_codes
-from parcelpulse.llm.tokens import encoder, vocabulary_text
+from parcelpulse.llm.tokens import Encoder, encoder, vocabulary_text
 from parcelpulse.session import fresh_subdir
 
 from .rows import documents, sentence
@@ -41,6 +41,12 @@ def test_chunks_encode_like_whole_texts(tokenizer, text):
     assert np.frombuffer(found, "<u4").tolist() == ids_of(tokenizer, text)
 
 
+def test_words_around_line_breaks_are_remembered_alone():
+    fresh = Encoder(vocabulary_text(None))
+    fresh.encode(pa.array(["one two\nthree two\nfour"]), 2)
+    assert set(fresh._known) == {"two", "\nthree", "\nfour"}
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=2000), st.data())
 def test_any_run_of_codes_can_be_read(ids, data):
