@@ -21,6 +21,8 @@ from parcelpulse.session import fresh_subdir
 
 #: Shortest repeated passage that is cut out, in bytes: about 50 words.
 PASSAGE_BYTES = 256
+#: Chunks of text whose token ids a Python process remembers. It keeps their memory for a while after packing, beside what comes next.
+REMEMBERED_CHUNKS = 400_000
 
 
 def _numbered_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +88,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the remaining texts into training sequences, with their token ids."""
-    return pack_documents(docs)
+    return pack_documents(docs, remembered=REMEMBERED_CHUNKS)
 
 
 STAGES = [

@@ -47,6 +47,14 @@ def test_words_around_line_breaks_are_remembered_alone():
     assert set(fresh._known) == {"two", "\nthree", "\nfour"}
 
 
+def test_few_remembered_chunks_give_the_same_ids(tokenizer):
+    small = Encoder(vocabulary_text(None), remembered=50)
+    for k in range(5):
+        text = " ".join(f"w{n}" for n in range(40 * k, 40 * k + 41))
+        assert np.frombuffer(small.encode(pa.array([text]), 2)[0], "<u4").tolist() == ids_of(tokenizer, text)
+        assert len(small._known) <= 50
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), max_size=2000), st.data())
 def test_any_run_of_codes_can_be_read(ids, data):
