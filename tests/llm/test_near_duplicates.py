@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from parcelpulse.llm.components import components
-from parcelpulse.llm.minhash_dedup import SLOTS, near_duplicates, parity_bits, rarest_shingles
+from parcelpulse.llm.minhash_dedup import SLOTS, _by_rare_shingles, near_duplicates, parity_bits, rarest_shingles
 
 from .rows import WORDS, documents, sentence
 
@@ -88,6 +89,12 @@ def test_a_common_passage_gives_no_pairs():
     assert len(rare) == 500 * 26 == len(np.unique(rare))
 
 
+def test_split_buckets_can_still_rule_out_pairs_by_parity(spark):
+    texts = documents(spark, ["a b c d e"] * 2).select(F.col("doc_id").alias("id"), "text")
+    members = texts.select("id", F.lit(1).alias("size"), F.array(F.col("id").cast("long")).alias("parity"), F.col("id").alias("root"))
+    assert sorted((r.id, r.parity) for r in _by_rare_shingles(members, texts, 75).collect()) == [(0, [0]), (1, [1])]
+
+
 def test_missing_ids_are_kept_and_no_rows_give_none(spark):
     rows = near_duplicates(documents(spark, ["a b", "a b", "c"], [4, None, None])).collect()
     assert len(rows) == 3
