@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from parcelpulse.llm.components import components
-from parcelpulse.llm.minhash_dedup import SLOTS, _by_rare_shingles, near_duplicates, parity_bits, rarest_shingles
+from parcelpulse.llm.minhash_dedup import SLOTS, _by_rare_shingles, _pairs_by_rare_shingles, near_duplicates, parity_bits, rarest_shingles
 
 from .rows import WORDS, documents, sentence
 
@@ -95,6 +97,33 @@ def test_split_buckets_can_still_rule_out_pairs_by_parity(spark):
     assert sorted((r.id, r.parity) for r in _by_rare_shingles(members, texts, 75).collect()) == [(0, [0]), (1, [1])]
 
 
+def pairs_and_buckets(spark, texts):
+    """Pairs of ids as they leave the buckets, and those that share a bucket at all, each with their number of buckets."""
+    rows = documents(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    members = _by_rare_shingles(rows.select("id", F.lit(1).alias("size"), F.array(F.lit(0)).alias("parity"), F.col("id").alias("root")), rows, 75)
+    met = [tuple(sorted((r.id, r.other))) for r in _pairs_by_rare_shingles(members).select("id", F.col("hub.id").alias("other")).collect()]
+    buckets = {}
+    for r in members.collect():
+        buckets.setdefault(r.key, []).append(r.id)
+    return met, Counter(pair for ids in buckets.values() for pair in combinations(sorted(ids), 2))
+
+
+def test_texts_with_a_common_passage_meet_once(spark):
+    rng = random.Random(8)
+    passage = sentence(rng, 90)
+    met, shared = pairs_and_buckets(spark, [f"{passage} {sentence(rng, 10)}" for _ in range(40)])
+    assert sorted(met) == list(combinations(range(40), 2))
+    assert min(shared.values()) > 5
+
+
+def test_no_two_texts_with_a_common_rare_shingle_are_missed(spark):
+    rng = random.Random(9)
+    parts = [sentence(rng, 12) for _ in range(25)]
+    met, shared = pairs_and_buckets(spark, [" ".join(rng.sample(parts, rng.randint(1, 8))) for _ in range(120)])
+    assert set(met) == set(shared)
+    assert len(met) < shared.total()
+
+
 def test_missing_ids_are_kept_and_no_rows_give_none(spark):
     rows = near_duplicates(documents(spark, ["a b", "a b", "c"], [4, None, None])).collect()
     assert len(rows) == 3
