@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from parcelpulse.llm.lm_scoring import PAIR_SMOOTHING, score_documents
+from parcelpulse.llm.lm_scoring import PAIR_SMOOTHING, Sizes, _gains, score_documents
 
 from .rows import documents
 
@@ -59,6 +61,16 @@ def test_rare_words_count_however_large_the_corpus_is(spark):
     assert found[5] < found[6] - 0.5
 
 
+def test_rows_of_gains_grow_in_proportion_to_the_occurrences():
+    """With more documents and as many more words, each document must not meet each task anew."""
+    def rows(documents: int) -> int:
+        n = 3_000 * documents
+        entries = pa.table({"key": np.arange(n) // 3 * 4, "row": np.arange(n) % documents, "is_target": np.arange(n) % 2 == 0})
+        return sum(b.num_rows for b in _gains(iter(entries.to_batches(10_000)), Sizes(n // 2, n, n // 3)))
+
+    assert rows(500) == 5 * rows(100)
+
+
 def test_no_target_and_no_rows(spark):
     docs = documents(spark, ["a b a b"])
     assert all(math.isfinite(r.difference) for r in score_documents(docs, docs.where("false")).collect())
