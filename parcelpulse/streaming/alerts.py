overdue_order_alerts: raise alerts from batch tables instead of keyed state

Symptom: the alert stream used 7,529 CPU seconds per GB of orders, nearly all of it in Python.
Evidence: the keyed state called Python twice for each order that may be late, once to set a timer and once when it fired; 7,196 of 7,677 task seconds per GB were Python's.
Fix: each batch stores its late orders and its latest purchase time, and writes the alerts that have come due with plain joins and filters. Times are now compared to the microsecond, not the millisecond. A kept state folder is not continued: its alerts are worked out anew from the order files.
Effect: at 1 GB of input CPU 2074 -> 209 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 42 MB; at 6 GB of input CPU 11383 -> 400 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.14 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 34 -> 101 MB; with hot keys, at 1 GB of input CPU 1932 -> 216 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 42 MB.

@@ -1,29 +1,29 @@
 """Alerts for orders that are late and still on their way, raised while the order stream runs.
 
-The stream's clock is the latest purchase time seen so far: Spark's watermark without any delay. An order
-that may become late waits in the keyed state of the stream, with a timer at the moment from which it counts as
-late. State, timers, clock and the list of written files live in the stream's checkpoint, so after a restart no
-alert is lost or raised again.
+The clock is the latest purchase time seen so far. Each batch of the stream stores the orders that may become late and
+its own latest purchase time, then writes an alert for every order whose time the clock has now reached. Orders, clock
+and alerts lie in a folder per batch, so a batch that is tried again after a restart replaces its own rows: no alert is
+lost or raised again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from parcelpulse.functions.labels import DELIVERED
 from parcelpulse.plans.orders import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT, typed_orders
 from parcelpulse.plans.risk import late_after
+from parcelpulse.streaming.batches import BATCH, read_batches, write_batch
 from parcelpulse.streaming.sources import read_stream
 
 #: Orders of these statuses will not arrive, so nobody waits for them.
 GIVEN_UP = ("canceled", "unavailable")
-_TIMES = "customer_id string, alert_micros long, delivered_micros long"
-_ALERT = f"order_id string, {_TIMES}"
+_ALERT = (StructType().add("order_id", StringType()).add("customer_id", StringType())
+          .add("alert_micros", LongType()).add("delivered_micros", LongType()))
+#: Orders that may need an alert, whose clock is null, and one row per batch with its clock.
+_STORED = StructType([*_ALERT.fields]).add("clock", TimestampType())
 #: In place of the delivery time of an order that is still on its way.
 _UNKNOWN = -1
 
@@ -31,8 +31,7 @@ _UNKNOWN = -1
 def clock_and_orders(orders: DataFrame) -> DataFrame:
     """Split each row into its purchase time for the clock, and the order if it may need an alert.
 
-    The clock's rows never reach the state. The orders have no clock time, so none is ever too old to count,
-    in whatever order the rows come.
+    The orders have no clock time, so none is ever too old to count, in whatever order the rows come.
     """
     typed = typed_orders(orders, (PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT))
     alert_at, delivered = late_after(ESTIMATED_AT), F.col(DELIVERED_AT)
@@ -47,21 +46,24 @@ def clock_and_orders(orders: DataFrame) -> DataFrame:
     return typed.select(F.inline(rows))
 
 
-def raise_when_late(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give an order's alert once the clock has reached its time, and remember that it was given."""
-    if state.hasTimedOut:
-        customer, alert, delivered = state.get
-    elif state.exists:  # a row that was loaded twice
-        return
-    else:
-        row = next(batches).iloc[0]
-        customer, alert, delivered = row["customer_id"], int(row["alert_micros"]), int(row["delivered_micros"])
-        if alert // 1000 > state.getCurrentWatermarkMs():
-            state.update((customer, alert, delivered))
-            state.setTimeoutTimestamp(alert // 1000 - 1)  # fires as soon as the clock is past this
-            return
-    state.update((customer, alert, delivered))  # without a timer from now on
-    yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "alert_micros": [alert], "delivered_micros": [delivered]})
+def first_seen(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row per order that no earlier batch had, its first, and one with the latest time of the clock."""
+    found = (rows.groupBy("order_id", F.isnull("clock").alias("is_order"))
+             .agg(F.max("clock").alias("clock"), *[F.first(c).alias(c) for c in _ALERT.fieldNames()[1:]]))
+    known = earlier.where("clock is null").select(F.col("order_id").alias("known_id"))
+    return (found.join(known, F.col("is_order") & F.col("order_id").eqNullSafe(F.col("known_id")), "left_anti")
+            .select(*_STORED.fieldNames()))
+
+
+def raise_when_late(rows: DataFrame, number: int, state_dir: str) -> None:
+    """Write the alerts that are due with this batch: the clock has just reached their time, or had when the order came."""
+    spark, root = rows.sparkSession, f"{state_dir}/orders"
+    write_batch(first_seen(rows, read_batches(spark, root, _STORED).where(F.col(BATCH) < number)), root, number)
+    orders = read_batches(spark, root, _STORED)
+    is_new, alert = F.col(BATCH) == number, F.col("alert_micros")
+    before, now = orders.agg(F.unix_micros(F.max(F.when(~is_new, F.col("clock")))), F.unix_micros(F.max("clock"))).first()
+    due = orders.where(F.col("clock").isNull() & (alert <= F.lit(now)) & (is_new | F.coalesce(alert > F.lit(before), F.lit(True))))
+    write_batch(due.select(*_ALERT.fieldNames()), f"{state_dir}/raised", number)
 
 
 def overdue_order_alerts(spark: SparkSession, orders_location: str, state_dir: str) -> DataFrame:
@@ -70,12 +72,10 @@ def overdue_order_alerts(spark: SparkSession, orders_location: str, state_dir: s
     An alert is due 24 hours after the estimated date of an order that wasn't delivered before. ``delivered_at`` is
     NULL while it is still on its way. Orders without a readable estimate can't be late.
     """
-    rows = clock_and_orders(read_stream(spark, orders_location)).withWatermark("clock", "0 seconds").where("clock is null")
-    alerts = (rows.groupBy("order_id")
-              .applyInPandasWithState(raise_when_late, _ALERT, _TIMES, "append", GroupStateTimeout.EventTimeTimeout)
-              .select("order_id", "customer_id", F.timestamp_micros("alert_micros").alias("alert_time"),
-                      F.timestamp_micros(F.nullif("delivered_micros", F.lit(_UNKNOWN))).alias("delivered_at")))
-    query = (alerts.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
-             .option("path", f"{state_dir}/alerts").option("checkpointLocation", f"{state_dir}/_checkpoint_alerts").start())
+    query = (clock_and_orders(read_stream(spark, orders_location)).writeStream
+             .foreachBatch(lambda rows, number: raise_when_late(rows, number, state_dir)).trigger(availableNow=True)
+             .option("checkpointLocation", f"{state_dir}/_checkpoint_orders").start())
     query.awaitTermination()
-    return spark.read.schema(alerts.schema).parquet(f"{state_dir}/alerts")
+    return (read_batches(spark, f"{state_dir}/raised", _ALERT)
+            .select("order_id", "customer_id", F.timestamp_micros("alert_micros").alias("alert_time"),
+                    F.timestamp_micros(F.nullif("delivered_micros", F.lit(_UNKNOWN))).alias("delivered_at")))
